@@ -55,22 +55,6 @@ def binary_label(rating, threshold: int = GOOD_RATING) -> Column:
     )
 
 
-def isbn_digit_vector(c) -> Column:
-    """Stand-in 10-wide FLOAT vector of a raw ISBN: character j's digit value.
-
-    Only text matching :data:`ISBN10_PATTERN` exactly has a vector (``X`` counts
-    10); other values give null.
-    """
-    isbn = _col(c)
-    digits = F.transform(
-        F.sequence(F.lit(1), F.lit(10)),
-        lambda i: F.when(F.substring(isbn, i, F.lit(1)) == "X", F.lit(10))
-        .otherwise(F.substring(isbn, i, F.lit(1)).try_cast("int"))
-        .cast("float"),
-    )
-    return F.when(is_isbn10(isbn), digits)
-
-
 def hashed_draw(seed, *parts) -> Column:
     """Repeatable non-negative 60-bit integer from ``md5("seed:part1:part2")``.
 

@@ -89,15 +89,18 @@ def with_running_totals(
     order: Sequence,
     value_cols: Sequence[str],
     suffix: str = "_cum",
+    position_col: str | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``value_cols`` along ``order``.
 
     Each partition's running sum is a window over that partition only, plus
-    the broadcast total of all earlier partitions.
+    the broadcast total of all earlier partitions. With ``position_col`` the
+    0-based rank in ``order`` is added as well.
     """
     ranged = _range_sorted(df, order, num_partitions)
     offset_names = {f"_off_{c}": F.sum(c) for c in value_cols}
+    offset_names[_OFFSET] = F.count(F.lit(1))
     offsets = _partition_offsets(ranged, offset_names)
     within = Window.partitionBy(_PART).orderBy(_ROW).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -105,4 +108,6 @@ def with_running_totals(
     out = ranged.join(F.broadcast(offsets), _PART)
     for c in value_cols:
         out = out.withColumn(c + suffix, F.col(f"_off_{c}") + F.sum(c).over(within))
-    return out.drop(_PART, _ROW, *offset_names.keys())
+    if position_col:
+        out = out.withColumn(position_col, F.col(_OFFSET) + F.col(_ROW))
+    return out.drop(_PART, _ROW, _OFFSET, *offset_names.keys())
