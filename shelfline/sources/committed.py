@@ -1,0 +1,71 @@
+"""Append-only Parquet tables whose batches become visible only when committed.
+
+Layout under a table folder::
+
+    data/batch_end=<L>/attempt=<id>/part-*.parquet   one folder per write attempt
+    commits/part-*.parquet                            (batch_end, attempt, ...) rows
+
+A batch is first written under a fresh attempt id, then one commit row names
+it. Readers join the data with the commit rows, so files of an attempt that
+stopped before its commit are never read, and nothing is ever overwritten or
+deleted. ``batch_end`` is the highest feed line_no the batch covers; the
+largest committed value is where a restarted job resumes.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = "batch_end BIGINT, attempt STRING, lines_total BIGINT"
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(path + "/commits")
+    except AnalysisException:
+        return None
+
+
+def last_commit(spark: SparkSession, path: str):
+    """The newest commit row (highest batch_end), or None for a new table."""
+    commits = _commits(spark, path)
+    if commits is None:
+        return None
+    return commits.orderBy(F.col("batch_end").desc()).limit(1).first()
+
+
+def append_batch(df: DataFrame, path: str, batch_end: int, lines_total: int = 0) -> str:
+    """Write one batch under a new attempt id, then commit it."""
+    spark = df.sparkSession
+    attempt = uuid.uuid4().hex
+    (
+        df.withColumn("batch_end", F.lit(int(batch_end)).cast("bigint"))
+        .withColumn("attempt", F.lit(attempt))
+        .write.mode("append")
+        .partitionBy("batch_end", "attempt")
+        .parquet(path + "/data")
+    )
+    spark.createDataFrame([(int(batch_end), attempt, int(lines_total))], COMMIT_SCHEMA).coalesce(1).write.mode(
+        "append"
+    ).parquet(path + "/commits")
+    return attempt
+
+
+def read_committed(spark: SparkSession, path: str, schema: str, latest_only: bool = False) -> DataFrame:
+    """Rows of committed batches (or of the newest one), without bookkeeping columns."""
+    commits = _commits(spark, path)
+    empty = spark.createDataFrame([], schema)
+    if commits is None:
+        return empty
+    if latest_only:
+        newest = last_commit(spark, path)
+        commits = commits.where(
+            (F.col("batch_end") == newest["batch_end"]) & (F.col("attempt") == newest["attempt"])
+        )
+    data = spark.read.schema(schema + ", batch_end BIGINT, attempt STRING").parquet(path + "/data")
+    columns = [f.name for f in empty.schema.fields]
+    return data.join(F.broadcast(commits.select("batch_end", "attempt")), ["batch_end", "attempt"]).select(*columns)
