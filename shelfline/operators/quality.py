@@ -52,14 +52,21 @@ def duplicate_keys(df: DataFrame, key: str, source_table: str) -> DataFrame:
 
 
 def ratings_quality(raw_ratings: DataFrame, raw_users: DataFrame, raw_books: DataFrame) -> DataFrame:
-    """One row per check with its count (see the job's documentation)."""
-    spark = raw_ratings.sparkSession
-    totals = raw_ratings.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("line_no").alias("distinct_lines"),
+    """One row per check with its count, as one lazy plan.
+
+    Distinct lines are built once with their number of deliveries, so raw and
+    distinct counts come from the same grouped pass; key lookups are joins
+    against distinct key tables.
+    """
+    per_line = raw_ratings.groupBy("line_no").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("user_id").alias("user_id"),
+        F.first("isbn").alias("isbn"),
+        F.first("book_rating").alias("book_rating"),
     )
-    lines = distinct_lines(raw_ratings).select(
+    lines = per_line.select(
         "line_no",
+        "copies",
         "user_id",
         isbn_clean("isbn").alias("isbn_clean"),
         rating_value("book_rating").alias("rating"),
@@ -72,6 +79,8 @@ def ratings_quality(raw_ratings: DataFrame, raw_users: DataFrame, raw_books: Dat
     )
     flagged = lines.join(known_users, "user_id", "left").join(known_books, "isbn_clean", "left")
     checks = flagged.agg(
+        F.sum("copies").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias("distinct_lines"),
         F.count_if(F.col("user_id").isNull()).alias("null_user"),
         F.count_if(~is_isbn10("isbn_clean")).alias("bad_isbn"),
         F.count_if(F.col("rating").isNull()).alias("bad_rating"),
@@ -79,12 +88,6 @@ def ratings_quality(raw_ratings: DataFrame, raw_users: DataFrame, raw_books: Dat
         F.count_if(F.col("user_id").isNotNull() & F.col("_user_known").isNull()).alias("orphan_user"),
         F.count_if(F.col("_book_known").isNull()).alias("orphan_book"),
     )
-    re_rated = (
-        lines.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "isbn_clean")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") >= 2).alias("re_rated_pairs"))
-    )
     names = [
         "lines",
         "distinct_lines",
@@ -95,18 +98,23 @@ def ratings_quality(raw_ratings: DataFrame, raw_users: DataFrame, raw_books: Dat
         "zero_rating",
         "orphan_user",
         "orphan_book",
-        "re_rated_pairs",
     ]
-    t = totals.first()
-    c = checks.first()
-    r = re_rated.first()
-    values = {
-        "lines": t["lines"],
-        "distinct_lines": t["distinct_lines"],
-        "redelivered": t["lines"] - t["distinct_lines"],
-        **{k: c[k] for k in c.asDict()},
-        "re_rated_pairs": r["re_rated_pairs"],
-    }
-    return spark.createDataFrame(
-        [(name, int(values[name])) for name in names], "check_name STRING, n BIGINT"
+    values = checks.withColumn("redelivered", F.col("lines") - F.col("distinct_lines"))
+    stacked = values.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("n"))
+                    for n in names
+                ]
+            )
+        ).alias("c")
+    ).select("c.check_name", "c.n")
+    re_rated = (
+        lines.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "isbn_clean")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.count_if(F.col("_n") >= 2).cast("bigint").alias("n"))
+        .select(F.lit("re_rated_pairs").alias("check_name"), "n")
     )
+    return stacked.unionByName(re_rated)

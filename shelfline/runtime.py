@@ -63,9 +63,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly write ``df`` to the reliable checkpoint folder and cut lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a Parquet table in the checkpoint folder; read it back.
+
+    The written table cuts lineage (a lost executor re-reads files instead of
+    recomputing the plan) and, unlike an RDD checkpoint of an uncached plan,
+    computes the plan only once.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scalar(df: DataFrame):
