@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     Bucketizer,
+    CountVectorizerModel,
     MinMaxScaler,
     OneHotEncoder,
     QuantileDiscretizer,
@@ -282,6 +283,17 @@ def multi_hot(items: DataFrame, tags: DataFrame, index: DataFrame, id_col: str =
     )
 
 
+def multi_hot_vectors(
+    df: DataFrame, tags_col: str, vocabulary: list[str], out_col: str = "multi_hot"
+) -> DataFrame:
+    """Sparse 0/1 vectors over a fixed tag vocabulary (repeats count once).
+
+    ``tags_col`` is an array of tags; unknown tags are ignored.
+    """
+    model = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=tags_col, outputCol=out_col, binary=True)
+    return model.transform(df)
+
+
 def vocabulary_index(df: DataFrame, col: str, vocabulary: list[str], out_col: str) -> DataFrame:
     """Index against a fixed vocabulary; other values get len(vocabulary)."""
     model = StringIndexerModel.from_labels(

@@ -165,3 +165,31 @@ def test_metrics_small_case(spark):
     assert round(metrics.roc_auc_binned(scored).first()[0], 6) == 0.611111
     report = metrics.prediction_report(scored, 2).collect()
     assert [tuple(r) for r in report] == [(1, "90.00%", "Good Rating"), (2, "80.00%", "Bad Rating")]
+
+
+def test_sort_by_key_and_text_round_trip(spark):
+    from shelfline.functions.arrays import join_sequence, sort_by_key, split_sequence
+
+    df = spark.createDataFrame([([1, 2, 3], [7, 10, 6])], "items ARRAY<INT>, keys ARRAY<INT>")
+    assert df.select(sort_by_key("items", "keys")).first()[0] == [3, 1, 2]
+    seq = spark.createDataFrame([(["a", "b b", "c"],), (["x"],)], "items ARRAY<STRING>")
+    back = seq.select(split_sequence(join_sequence("items")).alias("s")).collect()
+    assert [r.s for r in back] == [["a", "b", "b", "c"], ["x"]]
+
+
+def test_multi_hot_vectors_are_sparse_and_binary(spark):
+    df = spark.createDataFrame([(["b", "c"],), (["a", "c", "c"],), ([],)], "tags ARRAY<STRING>")
+    vecs = [r.multi_hot for r in features.multi_hot_vectors(df, "tags", ["c", "a", "b"]).collect()]
+    assert [v.toArray().tolist() for v in vecs] == [[1.0, 0.0, 1.0], [1.0, 1.0, 0.0], [0.0, 0.0, 0.0]]
+    assert all(v.size == 3 for v in vecs)
+
+
+def test_raw_csv_export_reads_with_schema(spark, tmp_path):
+    from shelfline.operators import prepare
+    from shelfline.sources.raw import read_raw_csv
+
+    path = tmp_path / "users.csv"
+    # Made-up export rows: a quoted location with commas, a NULL text age.
+    path.write_text('User-ID,Location,Age\n1,"nyc, new york, usa",NULL\n2,"porto, , portugal", 34\n')
+    users = prepare.conform_users(read_raw_csv(spark, str(path), "raw_users")).collect()
+    assert [tuple(r) for r in users] == [(1, "nyc, new york, usa", None), (2, "porto, , portugal", 34)]
