@@ -17,6 +17,7 @@ from shelfline.plans.common_sql import (
     TRANSITION_COUNTS,
     with_ctes,
 )
+from shelfline.runtime import materialize
 from shelfline.sources.raw import read_raw
 
 RATING_ORDER = ("rating", "item", "line_no")
@@ -97,6 +98,33 @@ def random_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.random_walks(transition_counts(spark, data_dir))
 
 
+def walk_transition_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the sampled walks follow the transition graph.
+
+    One row per graph edge: its transition probability, the number of walk
+    steps that took it, and its share of all walk steps leaving the same
+    book (0.0 when none did). Shares approach the probabilities as the
+    number of walks grows; a step that is not an edge would be a sampler
+    fault and cannot appear here.
+    """
+    counts = materialize(transition_counts(spark, data_dir))
+    probs = graph.transition_probabilities(counts)
+    walks = graph.random_walks(counts)
+    steps = sequences.array_adjacent_pairs(walks.withColumnRenamed("walk_id", "user_id"))
+    taken = steps.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("walk_steps"))
+    leaving = taken.groupBy("src").agg(F.sum("walk_steps").alias("_out"))
+    observed = taken.join(leaving, "src").select(
+        "src", "dst", "walk_steps", (F.col("walk_steps") / F.col("_out")).alias("observed_share")
+    )
+    return probs.join(observed, ["src", "dst"], "left").select(
+        "src",
+        "dst",
+        "prob",
+        F.coalesce("walk_steps", F.lit(0)).cast("bigint").alias("walk_steps"),
+        F.coalesce("observed_share", F.lit(0.0)).alias("observed_share"),
+    )
+
+
 def walk_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books occurring at least five times over all walks."""
     return graph.item_occurrences(random_walks(spark, data_dir))
@@ -245,3 +273,23 @@ WALK_VOCABULARY_SQL = with_ctes(
     "SELECT isbn, count(*) AS occurrences FROM (SELECT unnest(items) AS isbn FROM final) "
     "GROUP BY isbn HAVING count(*) >= 5",
 )
+
+WALK_TRANSITION_FIDELITY_SQL = with_ctes(
+    RANDOM_WALKS_SQL.strip()[len("WITH "):].rsplit("SELECT walk_id, arg_max", 1)[0].rstrip()
+    + """, final AS (
+  SELECT walk_id, arg_max(items, step) AS items FROM walks GROUP BY walk_id
+), steps AS (
+  SELECT items[i] AS src, items[i + 1] AS dst FROM final, range(1, len(items)) t(i)
+), taken AS (
+  SELECT src, dst, count(*) AS walk_steps FROM steps GROUP BY src, dst
+), shares AS (
+  SELECT src, dst, walk_steps,
+         CAST(walk_steps AS DOUBLE) / CAST(sum(walk_steps) OVER (PARTITION BY src) AS DOUBLE) AS observed_share
+  FROM taken
+), probs AS (
+  SELECT src, dst, CAST(pair_count AS DOUBLE) / CAST(sum(pair_count) OVER (PARTITION BY src) AS DOUBLE) AS prob
+  FROM counts
+)""",
+    "SELECT p.src, p.dst, p.prob, CAST(coalesce(s.walk_steps, 0) AS BIGINT) AS walk_steps, "
+    "coalesce(s.observed_share, 0.0) AS observed_share FROM probs p LEFT JOIN shares s USING (src, dst)",
+)

@@ -193,3 +193,19 @@ def test_raw_csv_export_reads_with_schema(spark, tmp_path):
     path.write_text('User-ID,Location,Age\n1,"nyc, new york, usa",NULL\n2,"porto, , portugal", 34\n')
     users = prepare.conform_users(read_raw_csv(spark, str(path), "raw_users")).collect()
     assert [tuple(r) for r in users] == [(1, "nyc, new york, usa", None), (2, "porto, , portugal", 34)]
+
+
+def test_book_ids_repeat_under_repartitioning(spark):
+    from shelfline.operators import prepare
+
+    rows = [(f"{i % 40:010d}", f"t{i % 7}", None, str(1990 + i % 3), "p", None, None, None) for i in range(300)]
+    # Made-up catalogue rows with exact copies and repeated ISBNs.
+    books = spark.createDataFrame(
+        rows,
+        "isbn STRING, book_title STRING, book_author STRING, year_of_publication STRING, publisher STRING, "
+        "image_url_s STRING, image_url_m STRING, image_url_l STRING",
+    )
+    a = prepare.conform_books(books, num_partitions=3).collect()
+    b = prepare.conform_books(books.repartition(11), num_partitions=5).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert sorted(r.book_id for r in a) == list(range(1, 301))
