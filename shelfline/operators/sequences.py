@@ -23,30 +23,32 @@ from shelfline.operators.ordering import with_positions
 from shelfline.operators.prepare import distinct_lines
 
 
-def rated_lines(raw_ratings: DataFrame) -> DataFrame:
-    """Distinct feed lines with the parsed rating (null when invalid)."""
-    return distinct_lines(raw_ratings).withColumn("rating", rating_value("book_rating"))
+def rated_lines(raw_ratings: DataFrame, keep=None) -> DataFrame:
+    """Distinct feed lines with the parsed rating (null when invalid).
+
+    ``keep`` is an optional condition on the parsed lines. Copies of a line
+    are identical in every column, so filtering before removing copies gives
+    the same rows while shuffling only the lines that survive the filter.
+    """
+    lines = raw_ratings.withColumn("rating", rating_value("book_rating"))
+    if keep is not None:
+        lines = lines.where(keep)
+    return distinct_lines(lines)
 
 
 def positive_filter(raw_ratings: DataFrame, threshold: int = GOOD_RATING) -> DataFrame:
     """Distinct lines whose valid rating is at least ``threshold``."""
-    return (
-        rated_lines(raw_ratings)
-        .where(F.col("rating") >= F.lit(threshold))
-        .select("line_no", "user_id", "isbn", "rating")
+    return rated_lines(raw_ratings, F.col("rating") >= F.lit(threshold)).select(
+        "line_no", "user_id", "isbn", "rating"
     )
 
 
 def binary_labels(raw_ratings: DataFrame, threshold: int = GOOD_RATING) -> DataFrame:
     """Distinct lines with a valid rating and its good/bad label."""
-    return (
-        rated_lines(raw_ratings)
-        .where(F.col("rating").isNotNull())
-        .select(
-            "line_no",
-            "rating",
-            (F.col("rating") >= F.lit(threshold)).cast("double").alias("label"),
-        )
+    return rated_lines(raw_ratings, F.col("rating").isNotNull()).select(
+        "line_no",
+        "rating",
+        (F.col("rating") >= F.lit(threshold)).cast("double").alias("label"),
     )
 
 
@@ -56,13 +58,13 @@ def liked_lines(raw_ratings: DataFrame, threshold: int = GOOD_RATING) -> DataFra
     ``item`` is the ISBN exactly as written; ``rating_text`` is the trimmed
     rating text, for the literal text ordering.
     """
+    keep = (
+        F.col("user_id").isNotNull()
+        & (F.trim("isbn") != "")
+        & (F.col("rating") >= F.lit(threshold))
+    )
     return (
-        rated_lines(raw_ratings)
-        .where(
-            F.col("user_id").isNotNull()
-            & (F.trim("isbn") != "")
-            & (F.col("rating") >= F.lit(threshold))
-        )
+        rated_lines(raw_ratings, keep)
         .select(
             "user_id",
             F.col("isbn").alias("item"),
