@@ -111,3 +111,37 @@ def with_running_totals(
     if position_col:
         out = out.withColumn(position_col, F.col(_OFFSET) + F.col(_ROW))
     return out.drop(_PART, _ROW, _OFFSET, *offset_names.keys())
+
+
+def with_next(
+    df: DataFrame,
+    order: Sequence,
+    cols: Sequence[str],
+    prefix: str = "next_",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the following row's ``cols`` (in the total ``order``) to every row.
+
+    A global ``lead``: inside each range partition it is a window over that
+    partition alone; the last row of a partition takes the first row of the
+    next non-empty partition from a table of partition heads, which has one
+    row per partition and is broadcast. The last row overall gets nulls.
+    """
+    ranged = _range_sorted(df, order, num_partitions)
+    within = Window.partitionBy(_PART).orderBy(_ROW)
+    out = ranged.withColumn("_has_next", F.lead(F.lit(True)).over(within))
+    for c in cols:
+        out = out.withColumn(prefix + c, F.lead(c).over(within))
+    # One row per non-empty partition: its first row, and the next one's.
+    heads = ranged.where(F.col(_ROW) == 0).select(_PART, *[F.col(c).alias("_head_" + c) for c in cols])
+    by_part = Window.orderBy(_PART)
+    following = heads.select(
+        _PART, *[F.lead("_head_" + c).over(by_part).alias("_follow_" + c) for c in cols]
+    )
+    out = out.join(F.broadcast(following), _PART, "left")
+    for c in cols:
+        out = out.withColumn(
+            prefix + c,
+            F.when(F.col("_has_next").isNull(), F.col("_follow_" + c)).otherwise(F.col(prefix + c)),
+        )
+    return out.drop(_PART, _ROW, "_has_next", *["_follow_" + c for c in cols])

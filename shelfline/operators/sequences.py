@@ -5,10 +5,10 @@ Two forms are offered:
 * the array form (``user_item_sequences``), one row per reader with the sorted
   items, which is what the embedding trainer consumes; and
 * the row form (``adjacent_pairs``), which never builds a reader's list. It
-  numbers the liked lines in the global order (reader, order keys, item,
-  line) with range partitioning and pairs position p with p + 1 by an
-  equi-join on the position, so a bulk account holding a large share of all
-  lines is spread over many tasks instead of one.
+  orders the liked lines globally by (reader, order keys, item, line) with
+  range partitioning and pairs each line with the next one (a global lead),
+  so a bulk account holding a large share of all lines is spread over many
+  tasks instead of one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.cleaning import GOOD_RATING, rating_value
-from shelfline.operators.ordering import with_positions
+from shelfline.operators.ordering import with_next, with_positions
 from shelfline.operators.prepare import distinct_lines
 
 
@@ -132,12 +132,13 @@ def adjacent_pairs(
     id). Output: user_id, seq_pos (1..n-1), src, dst. Self-pairs stay; readers
     with one item give nothing.
     """
-    ordered = with_positions(
-        liked.select(user_col, item_col, *[c for c in order if c != item_col]),
-        [user_col, *order],
-        "position",
-        num_partitions,
-    )
+    rows = liked.select(user_col, item_col, *[c for c in order if c != item_col])
+    if not with_seq_pos:
+        followed = with_next(rows, [user_col, *order], [user_col, item_col], "_next_", num_partitions)
+        return followed.where(F.col(user_col) == F.col("_next_" + user_col)).select(
+            F.col(user_col), F.col(item_col).alias("src"), F.col("_next_" + item_col).alias("dst")
+        )
+    ordered = with_positions(rows, [user_col, *order], "position", num_partitions)
     left = ordered.select(
         F.col(user_col), F.col("position"), F.col(item_col).alias("src")
     )
@@ -147,8 +148,6 @@ def adjacent_pairs(
         F.col(item_col).alias("dst"),
     )
     pairs = left.join(right, "position").where(F.col(user_col) == F.col("_next_user"))
-    if not with_seq_pos:
-        return pairs.select(user_col, "src", "dst")
     first = ordered.groupBy(user_col).agg(F.min("position").alias("_first"))
     return pairs.join(first, user_col).select(
         F.col(user_col),

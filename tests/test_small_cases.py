@@ -209,3 +209,11 @@ def test_book_ids_repeat_under_repartitioning(spark):
     b = prepare.conform_books(books.repartition(11), num_partitions=5).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert sorted(r.book_id for r in a) == list(range(1, 301))
+
+
+def test_global_next_row_crosses_partitions(spark):
+    from shelfline.operators.ordering import with_next
+
+    df = spark.range(0, 2000).select(((F.col("id") * 7919) % 2000).alias("k"), (F.col("id") % 3).alias("g"))
+    got = {r.k: r.next_k for r in with_next(df, ["k"], ["k"], num_partitions=9).collect()}
+    assert all(got[k] == (k + 1 if k < 1999 else None) for k in range(2000))
