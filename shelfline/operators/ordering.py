@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,3 +146,39 @@ def with_next(
             F.when(F.col("_has_next").isNull(), F.col("_follow_" + c)).otherwise(F.col(prefix + c)),
         )
     return out.drop(_PART, _ROW, "_has_next", *["_follow_" + c for c in cols])
+
+
+def dense_ids_by_number(
+    df: DataFrame,
+    key: str,
+    id_col: str,
+    num_buckets: int | None = None,
+    relative_error: float = 0.001,
+) -> DataFrame:
+    """Dense ids 1..N over the distinct values of a numeric key, in key order.
+
+    Rows with the same key must be copies; one row per key is kept. Bucket
+    boundaries come from a quantile sketch of the key (one pass over that
+    column), per-bucket distinct counts (one more) give each bucket its
+    offset, and a single shuffle by bucket carries the rows: copies are
+    dropped and rows numbered inside their bucket without a further
+    exchange. Nothing is written, and no task sees more than one bucket.
+    """
+    spark = df.sparkSession
+    n = num_buckets or shuffle_partitions(spark)
+    probs = [i / n for i in range(1, n)]
+    cuts = sorted({float(c) for c in df.approxQuantile(key, probs, relative_error)})
+    splits = [float("-inf"), *cuts, float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket").transform(
+        df.withColumn("_key_d", F.col(key).cast("double"))
+    ).drop("_key_d")
+    counts = bucketed.groupBy("_bucket").agg(F.count_distinct(key).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    rows = bucketed.repartition(n, "_bucket").dropDuplicates(["_bucket", key])
+    number = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    return (
+        rows.join(F.broadcast(offsets), "_bucket")
+        .withColumn(id_col, (F.col("_offset") + number).cast("bigint"))
+        .drop("_bucket", "_offset")
+    )

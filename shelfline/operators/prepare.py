@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.cleaning import is_isbn10, isbn_clean, rating_value, whole_number
-from shelfline.operators.ordering import dense_ids
+from shelfline.operators.ordering import dense_ids, dense_ids_by_number
 
 BOOK_COLUMNS = [
     "isbn",
@@ -91,17 +91,18 @@ def attach_timestamps(
 ) -> DataFrame:
     """book_ratings: rating line n (by line_no) takes donor log line n's timestamp.
 
-    Both sides get dense numbers 1..N from a range-partitioned order, then an
+    Both sides get dense numbers 1..N in line_no order (sketched range
+    buckets, one shuffle each; copies of a rating line count once), then an
     equi-join on the number pairs them; surplus lines on either side drop.
     """
-    ratings = dense_ids(
-        distinct_lines(raw_ratings).select("line_no", "user_id", "isbn", "book_rating"),
-        ["line_no"],
+    ratings = dense_ids_by_number(
+        raw_ratings.select("line_no", "user_id", "isbn", "book_rating"),
+        "line_no",
         "book_ratings_id",
         num_partitions,
     )
-    donor = dense_ids(
-        raw_context.select("line_no", "timestamp"), ["line_no"], "book_ratings_id", num_partitions
+    donor = dense_ids_by_number(
+        raw_context.select("line_no", "timestamp"), "line_no", "book_ratings_id", num_partitions
     ).select("book_ratings_id", "timestamp")
     return ratings.join(donor, "book_ratings_id").select(
         F.col("book_ratings_id").cast("bigint"),

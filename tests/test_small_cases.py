@@ -217,3 +217,12 @@ def test_global_next_row_crosses_partitions(spark):
     df = spark.range(0, 2000).select(((F.col("id") * 7919) % 2000).alias("k"), (F.col("id") % 3).alias("g"))
     got = {r.k: r.next_k for r in with_next(df, ["k"], ["k"], num_partitions=9).collect()}
     assert all(got[k] == (k + 1 if k < 1999 else None) for k in range(2000))
+
+
+def test_dense_ids_by_number_skip_copies(spark):
+    from shelfline.operators.ordering import dense_ids_by_number
+
+    rows = [(k * 3, f"v{k}") for k in range(3000)] + [(k * 3, f"v{k}") for k in range(0, 3000, 7)]
+    df = spark.createDataFrame(rows, "k BIGINT, v STRING").repartition(5)
+    got = {r.k: r.id for r in dense_ids_by_number(df, "k", "id", num_buckets=6).collect()}
+    assert len(got) == 3000 and all(got[k * 3] == k + 1 for k in range(3000))
