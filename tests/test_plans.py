@@ -29,3 +29,11 @@ def test_scan_reads_only_needed_columns(spark):
     tags = _plan(features.explode_tags(spark, path))
     assert "title" not in tags.split("ReadSchema")[1].split("\n")[0]
     assert "PushedFilters: [IsNotNull(genres)]" in tags
+
+
+def test_pair_counting_never_groups_a_reader_in_one_window(spark):
+    path = data_dir("sf0.001")
+    plan = _plan(sequences.transition_counts(spark, path))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows, "pairs come from a window inside range partitions"
+    assert all("], [user_id" not in line for line in windows)
