@@ -120,6 +120,7 @@ def with_next(
     cols: Sequence[str],
     prefix: str = "next_",
     num_partitions: int | None = None,
+    position_col: str | None = None,
 ) -> DataFrame:
     """Add the following row's ``cols`` (in the total ``order``) to every row.
 
@@ -127,8 +128,14 @@ def with_next(
     partition alone; the last row of a partition takes the first row of the
     next non-empty partition from a table of partition heads, which has one
     row per partition and is broadcast. The last row overall gets nulls.
+    With ``position_col`` the 0-based rank in ``order`` is added too.
     """
     ranged = _range_sorted(df, order, num_partitions)
+    if position_col:
+        offsets = _partition_offsets(ranged, {_OFFSET: F.count(F.lit(1))})
+        ranged = ranged.join(F.broadcast(offsets), _PART).withColumn(
+            position_col, F.col(_OFFSET) + F.col(_ROW)
+        ).drop(_OFFSET)
     within = Window.partitionBy(_PART).orderBy(_ROW)
     out = ranged.withColumn("_has_next", F.lead(F.lit(True)).over(within))
     for c in cols:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.cleaning import GOOD_RATING, rating_value
-from shelfline.operators.ordering import with_next, with_positions
+from shelfline.operators.ordering import with_next
 from shelfline.operators.prepare import distinct_lines
 
 
@@ -133,27 +133,25 @@ def adjacent_pairs(
     with one item give nothing.
     """
     rows = liked.select(user_col, item_col, *[c for c in order if c != item_col])
+    followed = with_next(
+        rows,
+        [user_col, *order],
+        [user_col, item_col],
+        "_next_",
+        num_partitions,
+        position_col="_pos" if with_seq_pos else None,
+    )
+    pairs = followed.where(F.col(user_col) == F.col("_next_" + user_col))
     if not with_seq_pos:
-        followed = with_next(rows, [user_col, *order], [user_col, item_col], "_next_", num_partitions)
-        return followed.where(F.col(user_col) == F.col("_next_" + user_col)).select(
+        return pairs.select(
             F.col(user_col), F.col(item_col).alias("src"), F.col("_next_" + item_col).alias("dst")
         )
-    ordered = with_positions(rows, [user_col, *order], "position", num_partitions)
-    left = ordered.select(
-        F.col(user_col), F.col("position"), F.col(item_col).alias("src")
-    )
-    right = ordered.select(
-        F.col(user_col).alias("_next_user"),
-        (F.col("position") - 1).alias("position"),
-        F.col(item_col).alias("dst"),
-    )
-    pairs = left.join(right, "position").where(F.col(user_col) == F.col("_next_user"))
-    first = ordered.groupBy(user_col).agg(F.min("position").alias("_first"))
+    first = followed.groupBy(user_col).agg(F.min("_pos").alias("_first"))
     return pairs.join(first, user_col).select(
         F.col(user_col),
-        (F.col("position") - F.col("_first") + 1).cast("int").alias("seq_pos"),
-        "src",
-        "dst",
+        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("seq_pos"),
+        F.col(item_col).alias("src"),
+        F.col("_next_" + item_col).alias("dst"),
     )
 
 
