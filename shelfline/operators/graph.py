@@ -53,24 +53,36 @@ def start_distribution(counts: DataFrame) -> DataFrame:
     )
 
 
-def pair_slots(counts: DataFrame, num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Slot tables for walk sampling.
-
-    Returns ``(slots, degrees)``: slots has one row per pair occurrence with
-    ``global_slot`` (0..P-1 over (src, dst) order) and ``slot`` (0-based
-    within its src); degrees has ``(src, out_count, first_slot)``.
+def pair_slots(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Slot table for walk sampling, one row per pair occurrence.
+
+    Columns: ``src``, ``dst``, ``global_slot`` (0..P-1 over (src, dst) order),
+    ``slot`` (0-based within its src), ``src_out`` (the src's out_count) and
+    ``dst_out`` (the dst's out_count, null when the dst has no outgoing
+    pairs). Carrying both counts lets a walker draw its next slot without
+    another lookup.
     """
     occurrences = counts.select(
         "src", "dst", F.explode(F.sequence(F.lit(1), F.col("pair_count").cast("int"))).alias("_k")
     ).drop("_k")
     positioned = with_positions(occurrences, ["src", "dst"], "global_slot", num_partitions)
     degrees = positioned.groupBy("src").agg(
-        F.count(F.lit(1)).alias("out_count"), F.min("global_slot").alias("first_slot")
+        F.count(F.lit(1)).alias("src_out"), F.min("global_slot").alias("first_slot")
     )
-    slots = positioned.join(degrees.select("src", "first_slot"), "src").select(
-        "src", "dst", "global_slot", (F.col("global_slot") - F.col("first_slot")).alias("slot")
+    dst_degrees = degrees.select(F.col("src").alias("dst"), F.col("src_out").alias("dst_out"))
+    slots = (
+        positioned.join(degrees, "src")
+        .join(dst_degrees, "dst", "left")
+        .select(
+            "src",
+            "dst",
+            "global_slot",
+            (F.col("global_slot") - F.col("first_slot")).alias("slot"),
+            "src_out",
+            "dst_out",
+        )
     )
-    return materialize(slots), materialize(degrees.select("src", "out_count"))
+    return materialize(slots)
 
 
 def random_walks(
@@ -86,46 +98,51 @@ def random_walks(
     k < walk_length items and its last item has outgoing pairs, appends the
     dst of slot h(w, k) mod out_count. A walk that reaches an item without
     outgoing pairs stops early. The walker table is bounded by ``num_walks``
-    rows, so it is the broadcast side of every step; the slot table streams.
+    rows, so it is the broadcast side of every step; the slot table streams
+    through one hash join per step. Each step's walkers are written once, and
+    a walk's result is its state at the last step it reached.
     """
     spark = counts.sparkSession
-    slots, degrees = pair_slots(counts, num_partitions)
-    total = scalar(degrees.agg(F.sum("out_count")))
+    total = scalar(counts.agg(F.sum("pair_count")))
     if not total:
         return spark.createDataFrame([], "walk_id BIGINT, items ARRAY<STRING>, n_items INT")
+    slots = pair_slots(counts, num_partitions)
     walkers = spark.range(num_walks).select(
         F.col("id").alias("walk_id"),
         F.pmod(hashed_draw(seed, F.col("id"), F.lit(0)), F.lit(total)).alias("global_slot"),
     )
-    active = (
-        slots.join(F.broadcast(walkers), "global_slot")
-        .select("walk_id", F.col("src").alias("cur"), F.array(F.col("src")).alias("items"))
+    active = materialize(
+        slots.join(F.broadcast(walkers), "global_slot").select(
+            "walk_id",
+            F.col("src").alias("cur"),
+            F.col("src_out").alias("cur_out"),
+            F.array(F.col("src")).alias("items"),
+        )
     )
-    active = materialize(active)
-    finished = []
+    states = [active]
     for k in range(1, walk_length):
-        drawn = (
-            degrees.join(F.broadcast(active), F.col("cur") == F.col("src"))
+        drawn = active.where(F.col("cur_out").isNotNull()).select(
+            "walk_id",
+            "items",
+            F.col("cur").alias("src"),
+            F.pmod(hashed_draw(seed, F.col("walk_id"), F.lit(k)), F.col("cur_out")).alias("slot"),
+        )
+        active = materialize(
+            slots.select("src", "slot", "dst", "dst_out")
+            .join(F.broadcast(drawn), ["src", "slot"])
             .select(
                 "walk_id",
-                "items",
-                "src",
-                F.pmod(hashed_draw(seed, F.col("walk_id"), F.lit(k)), F.col("out_count")).alias("slot"),
+                F.col("dst").alias("cur"),
+                F.col("dst_out").alias("cur_out"),
+                F.concat("items", F.array("dst")).alias("items"),
             )
         )
-        step = (
-            slots.select("src", "slot", "dst")
-            .join(F.broadcast(drawn), ["src", "slot"])
-            .select("walk_id", F.col("dst").alias("cur"), F.concat("items", F.array("dst")).alias("items"))
-        )
-        step = materialize(step)
-        finished.append(active.join(F.broadcast(step.select("walk_id")), "walk_id", "left_anti"))
-        active = step
-    finished.append(active)
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result.select("walk_id", "items", F.size("items").alias("n_items"))
+        states.append(active)
+    every = states[0].select("walk_id", "items")
+    for state in states[1:]:
+        every = every.unionByName(state.select("walk_id", "items"))
+    last = every.groupBy("walk_id").agg(F.max_by("items", F.size("items")).alias("items"))
+    return last.select("walk_id", "items", F.size("items").alias("n_items"))
 
 
 def item_occurrences(sentences: DataFrame, items_col: str = "items", min_count: int = 5) -> DataFrame:
