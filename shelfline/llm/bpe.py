@@ -16,12 +16,11 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.tokens import WHITE, Remembered, batches, load_tokenizer
+from shelfline.llm.tokens import WHITE, Remembered, batches, load_tokenizer, pack_ids
 
 WORDS = re.compile(f"[^{WHITE}]+")
 LEAF_CHARS = 16384
@@ -79,7 +78,7 @@ def _words(path: str) -> Remembered:
         ids = dict(zip(short, (e.ids for e in tokenizer.encode_batch_fast(short, add_special_tokens=False))))
         found = [ids[w] if w in ids else tree_encode(tokenizer, w) for w in words]
         for i in found:
-            yield np.array(i, "<u4").tobytes(), " ".join([shown[k] for k in i])
+            yield pack_ids(i), " ".join([shown[k] for k in i])
 
     return Remembered(encode)
 
@@ -89,9 +88,9 @@ def round_trip(texts: Iterable[str], path: str) -> list[tuple[int, str, str]]:
     words, out = _words(path), []
     for batch in batches(texts):
         parts = [WORDS.findall(t) for t in batch]
-        known = words.learn(set().union(*parts))
+        words.learn(set().union(*parts))
         for p in parts:
-            found = [known[w] for w in p]
+            found = [words[w] for w in p]
             ids = b"".join([f[0] for f in found])
             decoded = " ".join([f[1] for f in found if f[0]])
             out.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))

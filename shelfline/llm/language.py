@@ -26,7 +26,7 @@ from shelfline.llm.sampling import sample_per_label
 BUCKETS = 1 << 15
 GRAMS = (2, 3, 4)
 WIDTH = 16
-PER_LANGUAGE = 600  # sampled documents for each language
+PER_LANGUAGE = 500  # sampled documents for each language
 BLOCK = 1 << 18
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
@@ -118,11 +118,13 @@ def fit_language_model(
     language aren't used; without any row every text is ``und``.
     """
 
-    @F.pandas_udf("ids array<int>, counts array<int>")
+    @F.pandas_udf("ids binary, counts binary")
     def count(texts: pd.Series) -> pd.DataFrame:
-        found = [np.bincount(np.concatenate([*subwords(t), np.zeros(0, "i4")]), minlength=BUCKETS) for t in texts]
-        ids = [np.flatnonzero(f).astype("i4") for f in found]
-        return pd.DataFrame({"ids": ids, "counts": [f[i].astype("i4") for f, i in zip(found, ids)]})
+        rows = []
+        for text in texts:
+            ids, counts = np.unique(np.concatenate([*subwords(text), np.zeros(0, "i4")]), return_counts=True)
+            rows.append((ids.astype("i4").tobytes(), counts.astype("i4").tobytes()))
+        return pd.DataFrame(rows, columns=["ids", "counts"])
 
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = sample_per_label(rows.where(F.col("text").rlike(r"\p{L}")), "id", "lang", per_language)
@@ -132,7 +134,8 @@ def fit_language_model(
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), "f4"))
     y = sample["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
-    shares = [(np.asarray(i), (np.asarray(c) / np.sum(c)).astype("f4")) for i, c in zip(sample["ids"], sample["counts"])]
+    read = lambda column: [np.frombuffer(b, "i4") for b in sample[column]]
+    shares = [(i, (c / c.sum()).astype("f4")) for i, c in zip(read("ids"), read("counts"))]
     check = np.arange(len(y)) % 5 == 4  # a fifth calibrates
     fit = [i for i in range(len(y)) if not check[i] or len(y) < 20]
     table = fit_numpy([shares[i] for i in fit], y[fit], len(languages))

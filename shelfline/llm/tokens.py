@@ -11,10 +11,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 WHITE = "\t-\r \x85\xa0  -     　"
 PIECES = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 BATCH_CHARS = 1 << 20
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 
 
@@ -31,6 +31,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def batches(texts: Iterable[str], chars: int = BATCH_CHARS) -> Iterator[list[str]]:
     """Group texts so that each batch has about ``chars`` characters, one text at least."""
     batch, size = [], 0
@@ -62,22 +67,26 @@ def special_strings(path: str) -> re.Pattern:
 
 
 class Remembered(dict):
-    """Value of each piece of text, computed in batches when first met."""
+    """Value of each piece of text, computed in batches when first met.
+
+    The first ``REMEMBERED`` pieces stay, which holds the frequent ones; others
+    last for one batch of texts.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable]):
         self.encode = encode
-
-    def learn(self, pieces: set[str]) -> dict:
-        """A mapping that has all of ``pieces``; long ones aren't kept for later."""
-        new = [p for p in pieces if p not in self]
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = list(pieces)
-        long = {}
-        for batch in batches(new):
+        self.passing: list[str] = []
+
+    def learn(self, pieces: set[str]) -> None:
+        """Make sure that all of ``pieces`` can be looked up until the next call."""
+        for piece in self.passing:
+            del self[piece]
+        self.passing = []
+        for batch in batches([p for p in pieces if p not in self]):
             for piece, value in zip(batch, self.encode(batch)):
-                (self if len(piece) <= LONGEST_REMEMBERED else long)[piece] = value
-        return {p: self[p] if p in self else long[p] for p in pieces} if long else self
+                if len(self) >= REMEMBERED or len(piece) > LONGEST_REMEMBERED:
+                    self.passing.append(piece)
+                self[piece] = value
 
 
 @lru_cache(maxsize=None)
@@ -91,12 +100,12 @@ def token_counts(texts: Iterable[str], path: str) -> list[int]:
     special, counts, out = special_strings(path), _counts(path), []
     for batch in batches(texts):
         pieces = [None if special.search(t) else PIECES.findall(t) for t in batch]
-        known = counts.learn(set().union(*[p for p in pieces if p is not None]))
+        counts.learn(set().union(*[p for p in pieces if p is not None]))
         for text, parts in zip(batch, pieces):
             if parts is None:
                 out.append(len(load_tokenizer(path).encode(text, add_special_tokens=False)))
             else:
-                out.append(sum(map(known.__getitem__, parts)))
+                out.append(sum(map(counts.__getitem__, parts)))
     return out
 
 
@@ -123,7 +132,7 @@ def _merger(path: str):
 @lru_cache(maxsize=None)
 def _ids(path: str) -> Remembered:
     merger = _merger(path)
-    return Remembered(lambda ps: (np.array(merger.encode_ordinary(p), "<u4").tobytes() for p in ps))
+    return Remembered(lambda ps: (pack_ids(merger.encode_ordinary(p)) for p in ps))
 
 
 def token_ids(texts: Iterable[str], path: str) -> Iterator[bytes]:
@@ -131,13 +140,13 @@ def token_ids(texts: Iterable[str], path: str) -> Iterator[bytes]:
     special, ids = special_strings(path), _ids(path)
     for batch in batches(texts):
         pieces = [None if special.search(t) else PIECES.findall(t) for t in batch]
-        known = ids.learn(set().union(*[p for p in pieces if p is not None]))
+        ids.learn(set().union(*[p for p in pieces if p is not None]))
         for text, parts in zip(batch, pieces):
             if parts is None:
                 whole = load_tokenizer(path).encode(text, add_special_tokens=False).ids
-                yield np.array(whole, "<u4").tobytes()
+                yield pack_ids(whole)
             else:
-                yield b"".join(map(known.__getitem__, parts))
+                yield b"".join(map(ids.__getitem__, parts))
 
 
 def count_tokens(
