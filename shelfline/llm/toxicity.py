@@ -137,7 +137,8 @@ def fit_toxicity_model(
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ordinary = chosen(F.col("id"), unlabelled / max(docs.count(), unlabelled), "unlabelled")
-    marked = rows.join(toxic.withColumn("toxic", F.lit(True)), "id", "left").select(
+    # At most about ``positives`` ids, so the texts needn't be shuffled to meet them.
+    marked = rows.join(F.broadcast(toxic.withColumn("toxic", F.lit(True))), "id", "left").select(
         "text", F.col("toxic").isNotNull().alias("p"), F.coalesce(ordinary, F.lit(False)).alias("u")
     )
     sample = materialize(marked.where("p or u").select("p", "u", features("text").alias("features")))
