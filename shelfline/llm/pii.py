@@ -144,13 +144,19 @@ def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.least(F.count_distinct("left"), F.count_distinct("right")).alias("together"))
         .where(F.col("together") >= MIN_CONTEXTS)
     )
-    candidates = materialize(pairs.groupBy("term").agg(F.max("together").alias("together")))
+    # -log2 p(value | term): the information in the value that the term leaves hidden.
+    hidden = -F.log2(F.col("together") / F.col("everywhere"))
+    split_terms = F.explode(F.split("text", r"[^\p{L}\p{N}]+")).alias("term")
+    # A term too common in the documents with protected values is so in the whole corpus.
+    common = found.select(split_terms).groupBy("term").agg(F.count("*").alias("everywhere"))
+    candidates = materialize(
+        pairs.groupBy("term").agg(F.max("together").alias("together"))
+        .join(common, "term").where(hidden <= HIDDEN_BITS).select("term", "together")
+    )
     if candidates.isEmpty():
         return candidates.select(F.lit(None).cast("long").alias("doc_id"), F.array("term").alias("terms"))
-    words = texts.select("doc_id", F.explode(F.split("text", r"[^\p{L}\p{N}]+")).alias("term"))
+    words = texts.select("doc_id", split_terms)
     places = materialize(words.join(candidates, "term", "left_semi").groupBy("term", "doc_id").agg(F.count("*").alias("n")))
-    # -log2 p(value | term): the information in the value that the term leaves hidden.
-    hidden = -F.log2(F.col("together") / F.col("everywhere"))
     telling = (
         places.groupBy("term").agg(F.sum("n").alias("everywhere")).join(candidates, "term").where(hidden <= HIDDEN_BITS)
     )
