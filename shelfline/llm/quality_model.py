@@ -130,7 +130,7 @@ def fit_quality_model(
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("y")).where("y in (0, 1)")
     counts = {r["y"]: r["count"] for r in known.groupBy("y").count().collect()}
-    chosen = sample_per_label(known, "id", "y", per_label)
+    chosen = F.broadcast(sample_per_label(known, "id", "y", per_label))  # about 2 * per_label ids
     stats = quality_statistics(docs.join(chosen, docs[id_col] == chosen["id"], "left_semi"), id_col, text_col)
     sample = stats.join(chosen, stats["doc_id"] == chosen["id"]).drop("id").toPandas().sort_values("doc_id")
     if sample.empty:
