@@ -26,4 +26,4 @@ def join_sequence(items, sep: str = " ") -> Column:
 
 def split_sequence(text, sep: str = " ") -> Column:
     """A corpus line back into its items (items holding ``sep`` do not survive)."""
-    return F.split(_col(text), "\\\\" + sep if sep in ".^$*+?()[]{}|\\\\" else sep)
+    return F.split(_col(text), r"\Q" + sep + r"\E")

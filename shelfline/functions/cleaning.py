@@ -11,8 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A ten-character ISBN: nine digits, then a digit or an upper-case X.
-ISBN10_PATTERN = "^[0-9]{9}[0-9X]$"
-WHOLE_NUMBER_PATTERN = "^[0-9]+$"
+# \z is the very end; $ would allow a line break after it.
+ISBN10_PATTERN = r"^[0-9]{9}[0-9X]\z"
+WHOLE_NUMBER_PATTERN = r"^[0-9]+\z"
+# White space at either end, line breaks and Unicode spaces included.
+OUTER_SPACE = r"^[\s\x{85}\p{Z}]+|[\s\x{85}\p{Z}]+\z"
 GOOD_RATING = 6
 MAX_RATING = 10
 
@@ -21,13 +24,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c) -> Column:
+    """Text without any white space at its ends."""
+    return F.regexp_replace(_col(c), OUTER_SPACE, "")
+
+
 def whole_number(c, max_value: int | None = None) -> Column:
     """Trimmed text read as an INT when it is digits only (and <= max_value).
 
     ``" 34"`` gives 34, ``"34.0"``, ``""``, ``"NULL"`` and null give null.
     Digit strings too long for an INT give null as well.
     """
-    text = F.trim(_col(c))
+    text = strip(c)
     value = F.when(text.rlike(WHOLE_NUMBER_PATTERN), text.try_cast("int"))
     if max_value is not None:
         value = F.when(value <= F.lit(max_value), value)
@@ -40,8 +48,8 @@ def rating_value(c) -> Column:
 
 
 def isbn_clean(c) -> Column:
-    """ISBN text with surrounding spaces removed and letters upper-cased."""
-    return F.upper(F.trim(_col(c)))
+    """ISBN text with surrounding white space removed and letters upper-cased."""
+    return F.upper(strip(c))
 
 
 def is_isbn10(c) -> Column:

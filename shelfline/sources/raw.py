@@ -43,7 +43,8 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("enforceSchema", True)
-        .option("multiLine", False)
+        .option("multiLine", True)  # quoted text may hold line breaks
+        .option("escape", '"')  # and doubled quotes
         .schema(RAW_SCHEMAS[name])
         .csv(path)
     )
