@@ -23,8 +23,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.ordering import with_positions
+from shelfline.operators.ordering import with_positions, with_running_totals
 from shelfline.operators.sequences import rated_lines
+from shelfline.runtime import materialize
 
 # The fixed genre vocabulary of the ranking model, in index order.
 GENRE_VOCABULARY = [
@@ -116,23 +117,21 @@ def exact_quantile_splits(df: DataFrame, col: str, num_buckets: int = NUM_RATING
     """Equal-frequency splits with exact ranks, computed without one task.
 
     Split i (1..num_buckets-1) is the value at rank ceil(i*n/num_buckets) of
-    the sorted non-null values. Values are ranked with range partitioning;
-    only the num_buckets-1 chosen values come back to the driver. Repeated
-    splits are dropped and -inf / +inf bound the result.
+    the sorted non-null values. Equal values are counted first, so a value that
+    most rows share is one row; running totals then give each value its range
+    of ranks, and those whose range holds a wanted rank come to the driver.
+    Repeated splits are dropped and -inf / +inf bound the result. Without any
+    value there is a single split at zero.
     """
-    spark = df.sparkSession
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
-    ranked = with_positions(values, ["v"], "position")
-    n = ranked.count()
-    if n == 0:
-        return [float("-inf"), float("inf")]
-    targets = spark.createDataFrame(
-        [((i * n + num_buckets - 1) // num_buckets - 1,) for i in range(1, num_buckets)],
-        "position BIGINT",
-    )
-    picked = ranked.join(F.broadcast(targets), "position").select("v").distinct().collect()
-    splits = sorted({r["v"] for r in picked})
-    return [float("-inf"), *splits, float("inf")]
+    values = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v"))
+    ranked = materialize(with_running_totals(values.agg(F.count("*").alias("n")), ["v"], ["n"]))
+    total = ranked.agg(F.max("n_cum")).first()[0]
+    if not total:
+        return [float("-inf"), 0.0, float("inf")]
+    # ceil(i*total/num_buckets) <= rank holds for the first rank*num_buckets div total splits.
+    reached = lambda rank: f"least(({rank}) * {num_buckets} div {total}, {num_buckets - 1})"
+    picked = ranked.where(f"{reached('n_cum')} > {reached('n_cum - n')}").select("v").collect()
+    return [float("-inf"), *sorted(r["v"] for r in picked), float("inf")]
 
 
 def exact_bucketizer(df: DataFrame, col: str, out_col: str, num_buckets: int = NUM_RATING_BUCKETS) -> Bucketizer:
@@ -235,16 +234,6 @@ def explode_tags(items: DataFrame, id_col: str = "movie_id", tags_col: str = "ge
     ).select(id_col, (F.col("_pos") + 1).cast("int").alias("seq_pos"), "tag")
 
 
-def fit_tag_indexer(tags: DataFrame, tag_col: str = "tag") -> StringIndexerModel:
-    """Frequency index of tags: most frequent first, ties in text order."""
-    return StringIndexer(
-        inputCol=tag_col,
-        outputCol="tag_index",
-        stringOrderType="frequencyDesc",
-        handleInvalid="keep",
-    ).fit(tags)
-
-
 def tag_index(tags: DataFrame, tag_col: str = "tag") -> DataFrame:
     """(tag, tag_count, tag_index) with index 0 for the most frequent tag.
 

@@ -160,7 +160,6 @@ def dense_ids_by_number(
     key: str,
     id_col: str,
     num_buckets: int | None = None,
-    relative_error: float = 0.001,
 ) -> DataFrame:
     """Dense ids 1..N over the distinct values of a numeric key, in key order.
 
@@ -174,11 +173,15 @@ def dense_ids_by_number(
     spark = df.sparkSession
     n = num_buckets or shuffle_partitions(spark)
     probs = [i / n for i in range(1, n)]
-    cuts = sorted({float(c) for c in df.approxQuantile(key, probs, relative_error)})
-    splits = [float("-inf"), *cuts, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket").transform(
-        df.withColumn("_key_d", F.col(key).cast("double"))
-    ).drop("_key_d")
+    # An error of a quarter of a bucket keeps the buckets apart, however many are asked for.
+    cuts = sorted({float(c) for c in df.approxQuantile(key, probs, 1 / (4 * n))}) if probs else []
+    if cuts:
+        splits = [float("-inf"), *cuts, float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket").transform(
+            df.withColumn("_key_d", F.col(key).cast("double"))
+        ).drop("_key_d")
+    else:  # one bucket, or no rows
+        bucketed = df.withColumn("_bucket", F.lit(0.0))
     counts = bucketed.groupBy("_bucket").agg(F.count_distinct(key).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
