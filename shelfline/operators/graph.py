@@ -2,24 +2,26 @@
 
 The graph is an edge table ``(src, dst, pair_count, prob)``; the start
 distribution is ``(item, out_count, prob)``. Walks are sampled with repeatable
-hashed draws: every pair occurrence gets a slot, ``src``'s occurrences hold
-slots 0..out_count-1 ordered by ``dst``, and one step of every walk is two
-equi-joins (walker -> out_count, then (src, slot) -> dst). Sampling is thus
-proportional to pair counts and never fans out at popular items.
+hashed draws: with the edges in (src, dst) order, each holds as many consecutive
+slots as it has pair occurrences, so all edges of a source form one run. A step
+draws a slot of the run and finds the edge that holds it. Sampling is thus
+proportional to pair counts, while an edge stays one row however often it occurs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.cleaning import hashed_draw
-from shelfline.operators.ordering import with_positions
+from shelfline.operators.ordering import with_running_totals
 from shelfline.runtime import materialize, scalar
 
 WALK_SEED = 42
 NUM_WALKS = 20000
 WALK_LENGTH = 10
+# Slots are looked up by block, so at most this many edges are compared with a draw.
+SLOT_BLOCK = 64
 
 
 def transition_counts(pairs: DataFrame) -> DataFrame:
@@ -53,36 +55,32 @@ def start_distribution(counts: DataFrame) -> DataFrame:
     )
 
 
-def pair_slots(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Slot table for walk sampling, one row per pair occurrence.
+def _block(slot: Column) -> Column:
+    return F.floor(slot / F.lit(SLOT_BLOCK))
 
-    Columns: ``src``, ``dst``, ``global_slot`` (0..P-1 over (src, dst) order),
-    ``slot`` (0-based within its src), ``src_out`` (the src's out_count) and
-    ``dst_out`` (the dst's out_count, null when the dst has no outgoing
-    pairs). Carrying both counts lets a walker draw its next slot without
-    another lookup.
+
+def edge_slots(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Slot ranges of the edges, one row per edge and block of slots it reaches into.
+
+    Columns: ``block``, ``first`` and ``last`` (the edge's slots, 0-based over
+    all edges in (src, dst) order), ``src``, ``dst``, and for either end the
+    run of its own outgoing edges: ``src_first``, ``src_out``, ``dst_first``,
+    ``dst_out`` (null when ``dst`` has no outgoing pairs).
     """
-    occurrences = counts.select(
-        "src", "dst", F.explode(F.sequence(F.lit(1), F.col("pair_count").cast("int"))).alias("_k")
-    ).drop("_k")
-    positioned = with_positions(occurrences, ["src", "dst"], "global_slot", num_partitions)
-    degrees = positioned.groupBy("src").agg(
-        F.count(F.lit(1)).alias("src_out"), F.min("global_slot").alias("first_slot")
+    edges = with_running_totals(
+        counts.select("src", "dst", "pair_count"), ["src", "dst"], ["pair_count"], num_partitions=num_partitions
+    ).select(
+        "src",
+        "dst",
+        (F.col("pair_count_cum") - F.col("pair_count")).alias("first"),
+        (F.col("pair_count_cum") - 1).alias("last"),
     )
-    dst_degrees = degrees.select(F.col("src").alias("dst"), F.col("src_out").alias("dst_out"))
-    slots = (
-        positioned.join(degrees, "src")
-        .join(dst_degrees, "dst", "left")
-        .select(
-            "src",
-            "dst",
-            "global_slot",
-            (F.col("global_slot") - F.col("first_slot")).alias("slot"),
-            "src_out",
-            "dst_out",
-        )
+    runs = edges.groupBy("src").agg(
+        F.min("first").alias("src_first"), (F.max("last") - F.min("first") + 1).alias("src_out")
     )
-    return materialize(slots)
+    onward = runs.toDF("dst", "dst_first", "dst_out")
+    blocks = F.explode(F.sequence(_block(F.col("first")), _block(F.col("last")))).alias("block")
+    return materialize(edges.join(runs, "src").join(onward, "dst", "left").select("*", blocks))
 
 
 def random_walks(
@@ -94,55 +92,44 @@ def random_walks(
 ) -> DataFrame:
     """Weighted walks of at most ``walk_length`` items; revisits allowed.
 
-    Walk w starts at the src of global slot h(w, 0) mod P and, while it has
-    k < walk_length items and its last item has outgoing pairs, appends the
-    dst of slot h(w, k) mod out_count. A walk that reaches an item without
-    outgoing pairs stops early. The walker table is bounded by ``num_walks``
-    rows, so it is the broadcast side of every step; the slot table streams
-    through one hash join per step. Each step's walkers are written once, and
-    a walk's result is its state at the last step it reached.
+    With P pair occurrences in all, walk w starts at the src of slot h(w, 0)
+    mod P. While it has k < walk_length items and its last item has outgoing
+    pairs, it appends the dst of slot h(w, k) mod out_count of that item's run.
+    A walk that reaches an item without outgoing pairs stops early. Every step
+    is the same equi-join on the slot's block, so Spark sends or shuffles the
+    edges once for all steps.
     """
     spark = counts.sparkSession
     total = scalar(counts.agg(F.sum("pair_count")))
     if not total:
         return spark.createDataFrame([], "walk_id BIGINT, items ARRAY<STRING>, n_items INT")
-    slots = pair_slots(counts, num_partitions)
-    walkers = spark.range(num_walks).select(
+    slots = edge_slots(counts, num_partitions)
+
+    def holding(walkers: DataFrame, how: str) -> DataFrame:
+        held = (F.col("slot") >= F.col("first")) & (F.col("slot") <= F.col("last"))
+        return walkers.join(slots, (_block(F.col("slot")) == F.col("block")) & held, how)
+
+    starts = spark.range(num_walks).select(
         F.col("id").alias("walk_id"),
-        F.pmod(hashed_draw(seed, F.col("id"), F.lit(0)), F.lit(total)).alias("global_slot"),
+        F.pmod(hashed_draw(seed, F.col("id"), F.lit(0)), F.lit(total)).alias("slot"),
     )
-    active = materialize(
-        slots.join(F.broadcast(walkers), "global_slot").select(
-            "walk_id",
-            F.col("src").alias("cur"),
-            F.col("src_out").alias("cur_out"),
-            F.array(F.col("src")).alias("items"),
-        )
+    walks = holding(starts, "inner").select(
+        "walk_id",
+        F.array("src").alias("items"),
+        F.col("src_first").alias("run_first"),
+        F.col("src_out").alias("run_out"),
     )
-    states = [active]
     for k in range(1, walk_length):
-        drawn = active.where(F.col("cur_out").isNotNull()).select(
+        drawn = F.col("run_first") + F.pmod(hashed_draw(seed, F.col("walk_id"), F.lit(k)), F.col("run_out"))
+        # A finished walk gets a slot of its own that no edge holds.
+        walkers = walks.select("walk_id", "items", F.coalesce(drawn, -1 - F.col("walk_id")).alias("slot"))
+        walks = holding(walkers, "left").select(
             "walk_id",
-            "items",
-            F.col("cur").alias("src"),
-            F.pmod(hashed_draw(seed, F.col("walk_id"), F.lit(k)), F.col("cur_out")).alias("slot"),
-        )
-        active = materialize(
-            slots.select("src", "slot", "dst", "dst_out")
-            .join(F.broadcast(drawn), ["src", "slot"])
-            .select(
-                "walk_id",
-                F.col("dst").alias("cur"),
-                F.col("dst_out").alias("cur_out"),
-                F.concat("items", F.array("dst")).alias("items"),
-            )
+            F.when(F.col("dst").isNull(), F.col("items")).otherwise(F.array_append("items", F.col("dst"))).alias("items"),
+            F.col("dst_first").alias("run_first"),
+            F.col("dst_out").alias("run_out"),
         )
-        states.append(active)
-    every = states[0].select("walk_id", "items")
-    for state in states[1:]:
-        every = every.unionByName(state.select("walk_id", "items"))
-    last = every.groupBy("walk_id").agg(F.max_by("items", F.size("items")).alias("items"))
-    return last.select("walk_id", "items", F.size("items").alias("n_items"))
+    return walks.select("walk_id", "items", F.size("items").alias("n_items"))
 
 
 def item_occurrences(sentences: DataFrame, items_col: str = "items", min_count: int = 5) -> DataFrame:
