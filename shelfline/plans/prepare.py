@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.operators import prepare, quality
 from shelfline.plans.common_sql import RATED_LINES, SAMPLES, USERS_BOOKS, BOOK_RATINGS, with_ctes
 from shelfline.runtime import new_output_dir
-from shelfline.sources.files import read_csv, write_and_read, write_csv
+from shelfline.sources.files import write_and_read, write_csv
 from shelfline.sources.raw import read_raw
 
 SAMPLES_SCHEMA = (
@@ -49,28 +49,24 @@ def attach_rating_timestamps(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def build_samples_tables(spark: SparkSession, data_dir: str, output_dir: str) -> str:
-    """Conform users, books and ratings into folders, join, write samples CSV.
-
-    Returns the samples folder: comma-delimited text with a header.
-    """
+def samples_table(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Conform users, books and ratings into folders, join them, and store the samples."""
     users = conform_users(spark, data_dir, output_dir)
     books = conform_books(spark, data_dir, output_dir)
     ratings = attach_rating_timestamps(spark, data_dir, output_dir)
-    samples = prepare.training_samples(ratings, users, books)
-    path = output_dir + "/samples"
-    write_csv(samples, path)
-    return path
-
-
-def read_samples(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, SAMPLES_SCHEMA)
+    return write_and_read(prepare.training_samples(ratings, users, books), output_dir + "/samples_table")
 
 
 def build_training_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ratings joined with their reader and book: the 12-column samples table."""
+    """Ratings joined with their reader and book: the 12-column samples table.
+
+    Written twice: ``<out>/samples_table`` (Parquet) for other jobs, and
+    ``<out>/samples``, comma-delimited text with a header, for other tools.
+    """
     out = _out(spark, "build_training_samples", output_dir)
-    return read_samples(spark, build_samples_tables(spark, data_dir, out))
+    samples = samples_table(spark, data_dir, out)
+    write_csv(samples, out + "/samples")
+    return samples
 
 
 def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

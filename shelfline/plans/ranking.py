@@ -14,12 +14,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import metrics, ranking
+from shelfline.operators import features, metrics, ranking
 from shelfline.plans.common_sql import SAMPLES, with_ctes
-from shelfline.plans.features import item_rating_features
-from shelfline.plans.prepare import SAMPLES_SCHEMA, build_samples_tables
+from shelfline.plans.prepare import SAMPLES_SCHEMA, build_training_samples, samples_table
 from shelfline.runtime import new_output_dir
 from shelfline.sources.files import SAMPLE_MISSING_TOKEN, read_csv, write_and_read
+from shelfline.sources.raw import read_raw
 
 SPLITS = ("train", "validation", "test")
 
@@ -33,42 +33,32 @@ def model_version(today: datetime.date | None = None) -> str:
     return (today or datetime.datetime.now(datetime.timezone.utc).date()).strftime("%Y%m%d")
 
 
-def load_labeled_samples(spark: SparkSession, path: str) -> DataFrame:
+def load_labeled_samples(spark: SparkSession, path: str, table_path: str) -> DataFrame:
     """Typed training rows with a binary label from the written samples CSV.
 
     The field text "0" marks a missing value: missing numbers read as 0 and
     missing text as the empty string. Records with the wrong number of fields
-    or an unparsable number are dropped; every column is read, so the
-    malformed check sees the whole record.
+    or an unparsable number are dropped. Spark checks only the columns that a
+    query reads, so the whole records are read once into ``table_path``.
     """
     rows = read_csv(spark, path, SAMPLES_SCHEMA, nullValue=SAMPLE_MISSING_TOKEN, mode="DROPMALFORMED")
     numbers = [f.name for f in rows.schema.fields if f.dataType.typeName() in ("long", "integer")]
     texts = [f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]
     filled = rows.fillna(0, subset=numbers).fillna("", subset=texts)
-    return filled.withColumn("label", (F.col("book_rating") >= 6).cast("double"))
-
-
-def _samples(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    path = build_samples_tables(spark, data_dir, out)
-    return read_csv(spark, path, SAMPLES_SCHEMA)
+    return write_and_read(filled.withColumn("label", (F.col("book_rating") >= 6).cast("double")), table_path)
 
 
 def labeled_sample_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the written samples back as labelled training rows."""
     out = _out(spark, "labeled_sample_load", output_dir)
-    return load_labeled_samples(spark, build_samples_tables(spark, data_dir, out))
-
-
-def _split_samples(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    split = ranking.dataset_split(_samples(spark, data_dir, out))
-    split.write.mode("overwrite").partitionBy("split").parquet(out + "/split_samples")
-    return spark.read.parquet(out + "/split_samples")
+    build_training_samples(spark, data_dir, out)
+    return load_labeled_samples(spark, out + "/samples", out + "/labeled_samples")
 
 
 def dataset_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Disjoint train / validation / test sets, written as three tables."""
     out = _out(spark, "dataset_split", output_dir)
-    split = _split_samples(spark, data_dir, out)
+    split = ranking.dataset_split(samples_table(spark, data_dir, out))
     for name in SPLITS:
         split.where(F.col("split") == name).drop("split").write.mode("overwrite").parquet(f"{out}/{name}")
     return split.select("book_ratings_id", "split")
@@ -77,15 +67,17 @@ def dataset_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def ranker_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Model inputs of every sample with a rating."""
     out = _out(spark, "ranker_features", output_dir)
-    return ranking.ranker_features(_samples(spark, data_dir, out))
+    return ranking.ranker_features(samples_table(spark, data_dir, out))
+
+
+def _split_features(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Model inputs with their split, which follows from the key alone."""
+    feats = ranking.dataset_split(ranking.ranker_features(samples_table(spark, data_dir, out)))
+    return write_and_read(feats, out + "/ranker_features")
 
 
 def _train(spark: SparkSession, data_dir: str, out: str):
-    split = _split_samples(spark, data_dir, out)
-    feats = write_and_read(
-        ranking.ranker_features(split).join(split.select("book_ratings_id", "split").distinct(), "book_ratings_id"),
-        out + "/ranker_features",
-    )
+    feats = _split_features(spark, data_dir, out)
     train = feats.where(F.col("split") == "train").cache()
     fm = ranking.fit_supervised_embeddings(train)
     emb = write_and_read(ranking.embedding_table(fm, spark), out + "/supervised_embeddings")
@@ -97,11 +89,9 @@ def _train(spark: SparkSession, data_dir: str, out: str):
 def supervised_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """10-wide vectors per reader, book and age category, learned from the label."""
     out = _out(spark, "supervised_embeddings", output_dir)
-    split = _split_samples(spark, data_dir, out)
-    feats = ranking.ranker_features(split).join(
-        split.select("book_ratings_id", "split").distinct(), "book_ratings_id"
-    )
-    fm = ranking.fit_supervised_embeddings(feats.where(F.col("split") == "train"))
+    train = _split_features(spark, data_dir, out).where(F.col("split") == "train").cache()
+    fm = ranking.fit_supervised_embeddings(train)
+    train.unpersist()
     return ranking.embedding_table(fm, spark)
 
 
@@ -144,9 +134,19 @@ def ranker_training(
     )
 
 
-def batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Probability of a good rating for every held-out (test) sample."""
+def batch_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Probability of a good rating for every held-out (test) sample.
+
+    ``model_path`` is a version folder of ``save_models``; without one a model
+    is trained first.
+    """
     out = _out(spark, "batch_score", output_dir)
+    if model_path:
+        _, emb, mlp = load_models(spark, model_path)
+        feats = _split_features(spark, data_dir, out)
+        return ranking.score(mlp, feats.where(F.col("split") == "test"), emb)
     ranker_training(spark, data_dir, out, version="current")
     return spark.read.parquet(out + "/test_scores")
 
@@ -160,12 +160,12 @@ def model_store(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     out = _out(spark, "model_store", output_dir)
     version_dir = f"{out}/models/{model_version()}"
     feats, fm, emb, mlp = _train(spark, data_dir, out)
-    item_rating_features(spark, data_dir, out)
-    rating_model = PipelineModel.load(out + "/rating_feature_model")
+    stats = write_and_read(features.item_rating_stats(read_raw(spark, data_dir, "raw_ratings")), out + "/item_stats")
+    rating_model = features.rating_feature_model(stats)
     rating_model.write().overwrite().save(version_dir + "/rating_feature_model")
     save_models(fm, emb, mlp, version_dir)
     fm2, emb2, mlp2 = load_models(spark, version_dir)
-    PipelineModel.load(version_dir + "/rating_feature_model")
+    rating_model2 = PipelineModel.load(version_dir + "/rating_feature_model")
     test = write_and_read(
         feats.where(F.col("split") == "test").withColumn("_row", F.monotonically_increasing_id()),
         out + "/check_rows",
@@ -180,11 +180,19 @@ def model_store(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     fm_first = fm.transform(test).select("_row", vector_to_array("fm_probability")[1].alias("a"))
     fm_second = fm2.transform(test).select("_row", vector_to_array("fm_probability")[1].alias("b"))
     fm_diff = fm_first.join(fm_second, "_row").agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
+    rated = features.apply_rating_features(rating_model, stats).select(
+        "isbn", F.coalesce("avg_rating_bucket", F.lit(-1.0)).alias("a"), F.col("scaled_rating_count").alias("x")
+    )
+    rated2 = features.apply_rating_features(rating_model2, stats).select(
+        F.col("isbn").alias("isbn2"), F.coalesce("avg_rating_bucket", F.lit(-1.0)).alias("b"), F.col("scaled_rating_count").alias("y")
+    )
+    apart = F.greatest(F.abs(F.col("a") - F.col("b")), F.abs(F.col("x") - F.col("y")))
+    rating_diff = rated.join(rated2, F.col("isbn").eqNullSafe(F.col("isbn2"))).agg(F.count("*"), F.max(apart)).first()
     return spark.createDataFrame(
         [
             ("ranker", version_dir + "/ranker", int(diff[0]), float(diff[1] or 0.0)),
             ("supervised_embeddings_model", version_dir + "/supervised_embeddings_model", int(diff[0]), float(fm_diff or 0.0)),
-            ("rating_feature_model", version_dir + "/rating_feature_model", 0, 0.0),
+            ("rating_feature_model", version_dir + "/rating_feature_model", int(rating_diff[0]), float(rating_diff[1] or 0.0)),
         ],
         "model STRING, path STRING, n_checked BIGINT, max_abs_diff DOUBLE",
     )

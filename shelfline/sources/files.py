@@ -44,8 +44,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+    """Read what ``write_csv`` wrote; quoted text may hold line breaks.
+
+    A null and an empty text both read as null unless ``nullValue`` is given.
+    """
     reader = (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import arrays, cleaning
 from shelfline.operators import features, metrics, ordering
+from shelfline.plans.prepare import SAMPLES_SCHEMA
+from shelfline.plans.ranking import load_labeled_samples
+from shelfline.sources.files import write_csv
 from shelfline.sources.raw import read_raw_csv
 
 
@@ -60,3 +63,19 @@ def test_numbering_takes_one_bucket_and_no_rows(spark):
     numbered = ordering.dense_ids_by_number(rows, "k", "n", num_buckets=1)
     assert sorted(tuple(r) for r in numbered.collect()) == [(3 * i, i + 1) for i in range(10)]
     assert ordering.dense_ids_by_number(rows.where("false"), "k", "n").count() == 0
+
+
+def test_exported_samples_keep_text_and_drop_malformed_records(spark, tmp_path):
+    """Titles made up for the test: quotes, commas, line breaks, empty and missing."""
+    titles = ['say ""hi"", you', 'a "b", c', "two\nlines", "old\r\nmac\rbreak", "", None, " padded "]
+    rows = [(i, 7, "here", None, i, "isbn", t, "x", 1999, "p", 8, 5) for i, t in enumerate(titles)]
+    path = str(tmp_path / "samples")
+    write_csv(spark.createDataFrame(rows, SAMPLES_SCHEMA).coalesce(1), path)
+    # Two malformed records: too few fields, and a year that is no number.
+    bad = tmp_path / "samples" / "part-bad.csv"
+    bad.write_text("h\n90,7,here\n91,7,here,,1,isbn,t,x,nineteen,p,8,5\n")
+    read = load_labeled_samples(spark, path, str(tmp_path / "table"))
+    assert read.count() == len(titles)
+    assert read.select("user_id").count() == len(titles)
+    assert {r.book_id: r.book_title for r in read.collect()} == {i: t or "" for i, t in enumerate(titles)}
+    assert {r.age for r in read.collect()} == {0}
