@@ -272,6 +272,37 @@ def multi_hot(items: DataFrame, tags: DataFrame, index: DataFrame, id_col: str =
     )
 
 
+def tag_profiles(lines: DataFrame, item_tags: DataFrame, index: DataFrame, size: int, user_col: str = "user_id", id_col: str = "movie_id", top: int = 5) -> DataFrame:
+    """Per reader: the sum of the multi-hot vectors of all their lines' items.
+
+    ``item_tags`` is what ``multi_hot`` returns. Lines are counted per reader
+    and item first, so a heavy reader's lines never meet in one task; the final
+    lists are no longer than the tag vocabulary. ``top_tags`` names the tags with
+    the largest sums, ties by index. Readers without any tag have empty lists.
+    """
+    counted = lines.groupBy(user_col, id_col).agg(F.count(F.lit(1)).alias("n"))
+    sums = (
+        counted.join(item_tags.select(id_col, "tag_indexes"), id_col, "left")
+        .select(user_col, "n", F.explode_outer("tag_indexes").alias("tag_index"))
+        .groupBy(user_col, "tag_index")
+        .agg(F.sum("n").alias("n"))
+        .join(index.select("tag_index", "tag"), "tag_index", "left")
+    )
+    entry = F.when(F.col("tag_index").isNotNull(), F.struct("tag_index", "n", "tag"))
+    by_sum = F.array_sort(F.transform("_t", lambda t: F.struct((-t["n"]).alias("n"), t["tag_index"], t["tag"])))
+    return (
+        sums.groupBy(user_col)
+        .agg(F.array_sort(F.collect_list(entry)).alias("_t"))
+        .select(
+            user_col,
+            F.lit(size).cast("int").alias("vector_size"),
+            F.transform("_t", lambda t: t["tag_index"]).alias("tag_indexes"),
+            F.transform("_t", lambda t: t["n"]).alias("tag_counts"),
+            F.transform(F.slice(by_sum, 1, top), lambda t: t["tag"]).alias("top_tags"),
+        )
+    )
+
+
 def multi_hot_vectors(
     df: DataFrame, tags_col: str, vocabulary: list[str], out_col: str = "multi_hot"
 ) -> DataFrame:

@@ -45,8 +45,12 @@ SAMPLE_COLUMNS = [
 
 
 def distinct_lines(raw_ratings: DataFrame, key: str = "line_no") -> DataFrame:
-    """One row per feed line; copies of a re-delivered line are identical."""
-    return raw_ratings.dropDuplicates([key])
+    """One row per feed line; copies of a re-delivered line are identical.
+
+    A stream keeps only the key as state. A batch compares whole rows, which
+    needs no sort: select the needed columns first.
+    """
+    return raw_ratings.dropDuplicates([key]) if raw_ratings.isStreaming else raw_ratings.distinct()
 
 
 def conform_users(raw_users: DataFrame) -> DataFrame:

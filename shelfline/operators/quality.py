@@ -21,7 +21,7 @@ def orphan_ratings(raw_ratings: DataFrame, raw_users: DataFrame, raw_books: Data
     """Distinct lines whose reader or book (exact ISBN text) is unknown."""
     known_users = raw_users.select("user_id").distinct().withColumn("_user_known", F.lit(True))
     known_books = raw_books.select("isbn").distinct().withColumn("_book_known", F.lit(True))
-    lines = distinct_lines(raw_ratings).select("line_no", "user_id", "isbn")
+    lines = distinct_lines(raw_ratings.select("line_no", "user_id", "isbn"))
     flagged = lines.join(known_users, "user_id", "left").join(known_books, "isbn", "left")
     return flagged.select(
         "line_no",

@@ -10,6 +10,7 @@ from shelfline.operators import features, prepare
 from shelfline.plans.common_sql import RATED_LINES, SAMPLES, USERS_BOOKS, with_ctes
 from shelfline.plans.prepare import build_training_samples
 from shelfline.runtime import new_output_dir
+from shelfline.sources.files import write_and_read
 from shelfline.sources.raw import read_raw
 
 
@@ -90,6 +91,21 @@ def genre_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.multi_hot(items, tags, features.tag_index(tags))
 
 
+def viewer_genre_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each viewer's genre vector, summed over the items they rated, and top genres.
+
+    The item vectors are written to ``<out>/item_genres`` and the tag index to
+    ``<out>/tag_index``.
+    """
+    out = output_dir or new_output_dir(spark, "viewer_genre_profile")
+    items = read_raw(spark, data_dir, "raw_tagged_items")
+    tags = features.explode_tags(items)
+    index = write_and_read(features.tag_index(tags), out + "/tag_index")
+    item_tags = write_and_read(features.multi_hot(items, tags, index), out + "/item_genres")
+    lines = read_raw(spark, data_dir, "raw_context").select("user_id", "movie_id")
+    return features.tag_profiles(lines, item_tags, index, index.count())
+
+
 def genre_vocabulary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre tags indexed against the fixed 19-genre vocabulary (unknown = 19)."""
     return features.vocabulary_index(
@@ -215,6 +231,24 @@ GENRE_MULTI_HOT_SQL = with_ctes(
     "WHERE t.movie_id = i.movie_id), []) AS tag_indexes FROM raw_tagged_items i",
 )
 
+VIEWER_GENRE_PROFILE_SQL = with_ctes(
+    _TAGS
+    + """, item_tags AS (SELECT DISTINCT movie_id, tag, tag_index FROM tags JOIN tag_idx USING (tag)
+), sums AS (
+  SELECT user_id, tag, tag_index, count(*) AS n FROM raw_context JOIN item_tags USING (movie_id) GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, tag_index) AS r FROM sums
+), profiles AS (
+  SELECT user_id, list(tag_index ORDER BY tag_index) AS tag_indexes, list(n ORDER BY tag_index) AS tag_counts,
+         list(tag ORDER BY r) FILTER (WHERE r <= 5) AS top_tags
+  FROM ranked GROUP BY user_id
+)""",
+    "SELECT user_id, CAST((SELECT count(*) FROM tag_idx) AS INTEGER) AS vector_size, "
+    "coalesce(tag_indexes, []) AS tag_indexes, coalesce(tag_counts, []) AS tag_counts, "
+    "coalesce(top_tags, []) AS top_tags "
+    "FROM (SELECT DISTINCT user_id FROM raw_context) LEFT JOIN profiles USING (user_id)",
+)
+
 GENRE_VOCABULARY_INDEX_SQL = with_ctes(
     _TAGS,
     "SELECT movie_id, seq_pos, tag, CAST(coalesce(list_position(['Film-Noir', 'Action', 'Adventure', "

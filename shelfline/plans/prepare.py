@@ -14,7 +14,7 @@ from shelfline.operators import prepare, quality
 from shelfline.plans.common_sql import RATED_LINES, SAMPLES, USERS_BOOKS, BOOK_RATINGS, with_ctes
 from shelfline.runtime import new_output_dir
 from shelfline.sources.files import write_and_read, write_csv
-from shelfline.sources.raw import read_raw
+from shelfline.sources.raw import read_csv_export, read_raw
 
 SAMPLES_SCHEMA = (
     "book_ratings_id BIGINT, user_id BIGINT, location STRING, age INT, book_id BIGINT, "
@@ -69,6 +69,22 @@ def build_training_samples(spark: SparkSession, data_dir: str, output_dir: str |
     return samples
 
 
+def samples_from_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Training samples from CSV exports, one folder per raw table in ``csv_dir``.
+
+    Writes ``users``, ``books``, ``book_ratings`` and ``samples_table`` under the
+    output folder. Files are those of ``write_csv_export``; their order is free.
+    """
+    out = _out(spark, "samples_from_csv", output_dir)
+    export = lambda name: read_csv_export(spark, f"{csv_dir}/{name}", name)
+    users = write_and_read(prepare.conform_users(export("raw_users")), out + "/users")
+    books = write_and_read(prepare.conform_books(export("raw_books")), out + "/books")
+    ratings = write_and_read(
+        prepare.attach_timestamps(export("raw_ratings"), export("raw_context")), out + "/book_ratings"
+    )
+    return write_and_read(prepare.training_samples(ratings, users, books), out + "/samples_table")
+
+
 def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every distinct line; clean rows and quarantined lines go to tables."""
     out = _out(spark, "validate_ratings", output_dir)

@@ -7,6 +7,7 @@ writes it. Training uses the train split only; evaluation uses the test split.
 from __future__ import annotations
 
 import datetime
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
@@ -22,6 +23,7 @@ from shelfline.sources.files import SAMPLE_MISSING_TOKEN, read_csv, write_and_re
 from shelfline.sources.raw import read_raw
 
 SPLITS = ("train", "validation", "test")
+TUNED_WIDTHS = (32, 64, 128)
 
 
 def _out(spark: SparkSession, name: str, output_dir: str | None) -> str:
@@ -95,6 +97,48 @@ def supervised_embeddings(spark: SparkSession, data_dir: str, output_dir: str |
     return ranking.embedding_table(fm, spark)
 
 
+def user_cold_start_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Readers and books that the ranker doesn't know, counted per field."""
+    out = _out(spark, "user_cold_start_report", output_dir)
+    train = _split_features(spark, data_dir, out).where(F.col("split") == "train")
+    users, books = spark.read.parquet(out + "/users"), spark.read.parquet(out + "/books")
+    return ranking.cold_start_counts(users, train, "user", "user_id", "user_category", features.USER_BOUND).unionByName(
+        ranking.cold_start_counts(books, train, "book", "book_id", "book_category", features.BOOK_BOUND)
+    )
+
+
+def ranker_tuning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, widths: tuple[int, ...] = TUNED_WIDTHS
+) -> DataFrame:
+    """Choose the width of the ranker's hidden layers by loss on the validation set.
+
+    All models share the vectors learned from the train set. Only the chosen one
+    is measured on the test set; ties go to the smaller width.
+    """
+    out = _out(spark, "ranker_tuning", output_dir)
+    feats = _split_features(spark, data_dir, out)
+    train = feats.where(F.col("split") == "train").cache()
+    emb = write_and_read(
+        ranking.embedding_table(ranking.fit_supervised_embeddings(train), spark), out + "/supervised_embeddings"
+    )
+
+    def measure(model, split: str, width: int) -> tuple[float, float]:
+        rows = feats.where(F.col("split") == split)
+        scores = write_and_read(ranking.score(model, rows, emb), f"{out}/scores/{split}-{width}")
+        return metrics.loss_and_accuracy(scores).first()["loss"], metrics.roc_auc(scores).first()[0]
+
+    models = {w: ranking.fit_ranker(train, emb, hidden_layers=(w, w)) for w in sorted(widths)}
+    train.unpersist()
+    validation = {w: measure(model, "validation", w) for w, model in models.items()}
+    best = min(models, key=lambda w: math.inf if validation[w][0] is None else validation[w][0])
+    test = measure(models[best], "test", best)
+    return spark.createDataFrame(
+        [(w, *validation[w], w == best, *(test if w == best else (None, None))) for w in models],
+        "hidden_units INT, validation_loss DOUBLE, validation_roc_auc DOUBLE, chosen BOOLEAN, "
+        "test_loss DOUBLE, test_roc_auc DOUBLE",
+    )
+
+
 def save_models(fm: PipelineModel, emb: DataFrame, mlp, path: str) -> str:
     """Write the fitted models and vectors under one version folder, replacing it."""
     fm.write().overwrite().save(path + "/supervised_embeddings_model")
@@ -208,6 +252,22 @@ DATASET_SPLIT_SQL = with_ctes(
     "AS h FROM samples)",
 )
 
+USER_COLD_START_REPORT_SQL = with_ctes(
+    SAMPLES
+    + """, train AS (
+  SELECT user_id, book_id FROM samples WHERE book_rating IS NOT NULL
+    AND CAST('0x' || substr(md5(concat_ws(':', 42, book_ratings_id)), 1, 15) AS BIGINT) % 10 < 8
+), ids AS (
+  SELECT DISTINCT 'user' AS field, user_id AS id, user_id BETWEEN 0 AND 299999 AS inside,
+         user_id IN (SELECT user_id FROM train) AS seen FROM users
+  UNION ALL
+  SELECT 'book', book_id, book_id BETWEEN 0 AND 99999, book_id IN (SELECT book_id FROM train) FROM books
+)""",
+    "SELECT field, count(*) AS n_ids, count(*) FILTER (WHERE NOT inside) AS n_out_of_range, "
+    "count(*) FILTER (WHERE inside AND NOT seen) AS n_no_vector, "
+    "count(*) FILTER (WHERE NOT inside OR NOT seen) AS n_unknown FROM ids GROUP BY field",
+)
+
 RANKER_FEATURES_SQL = with_ctes(
     SAMPLES
     + """, rated_samples AS (SELECT * FROM samples WHERE book_rating IS NOT NULL

@@ -8,6 +8,7 @@ export text never fails a job under ANSI mode.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Column names and types of the raw exports, in file order.
 RAW_SCHEMAS: dict[str, str] = {
@@ -25,6 +26,17 @@ RAW_SCHEMAS: dict[str, str] = {
 }
 
 
+# Backslash goes first when writing and last when reading.
+EXPORT_CODES = (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r"))
+EXPORT_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -34,6 +46,34 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def write_csv_export(df: DataFrame, path: str) -> None:
+    """Comma-delimited text with a header that keeps every text value as it is.
+
+    Backslash, line feed and carriage return are written as ``\\b``, ``\\n`` and
+    ``\\r``, and null as ``\\N``. Each record stays on one line, so that large files
+    can be split among tasks.
+    """
+    escaped = df
+    for name, kind in df.dtypes:
+        if kind == "string":
+            for char, code in EXPORT_CODES:
+                escaped = escaped.withColumn(name, F.replace(F.col(name), F.lit(char), F.lit(code)))
+    escaped.write.options(**EXPORT_OPTIONS).csv(path)
+
+
+def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read what ``write_csv_export`` wrote for the raw table ``name``.
+
+    A record that doesn't fit the schema is an error, never dropped.
+    """
+    rows = spark.read.options(**EXPORT_OPTIONS, mode="FAILFAST").schema(RAW_SCHEMAS[name]).csv(path)
+    for column, kind in rows.dtypes:
+        if kind == "string":
+            for char, code in reversed(EXPORT_CODES):
+                rows = rows.withColumn(column, F.replace(F.col(column), F.lit(code), F.lit(char)))
+    return rows
+
+
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a comma-delimited raw export with a header and an explicit schema.
 
