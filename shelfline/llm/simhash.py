@@ -17,10 +17,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.runtime import materialize
+from shelfline.runtime import materialize, shuffle_partitions
 
 SEED = 42
 BLOCK = 1 << 16  # shingles whose bits are counted at once
@@ -66,20 +66,18 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """(a, b) in both directions between distinct ``fingerprint`` values.
 
     At every variant the neighbours are linked to the smallest of them, which
-    joins the same groups as all pairs would.
+    joins the same groups as all pairs would. The shuffle carries two numbers a
+    variant, and the fingerprints are dealt out evenly before they multiply.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even: each side's variants cover half of it")
     masks = F.array(*[F.lit(m).cast("long") for m in _masks(max_distance // 2)])
-    variants = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
-        F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint"
-    )
-    met = variants.groupBy("variant").agg(
-        F.min("fingerprint").alias("a"), F.collect_list("fingerprint").alias("all"), F.count("*").alias("n")
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    variants = spread.select(F.col("fingerprint").alias("b"), F.explode(masks).alias("mask")).select(
+        F.col("b").bitwiseXOR(F.col("mask")).alias("variant"), "b"
     )
     links = (
-        met.where("n > 1")
-        .select("a", F.explode("all").alias("b"))
+        variants.select("b", F.min("b").over(Window.partitionBy("variant")).alias("a"))
         .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
         .distinct()
     )
