@@ -72,7 +72,7 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     if max_distance % 2:
         raise ValueError("max_distance must be even: each side's variants cover half of it")
     masks = F.array(*[F.lit(m).cast("long") for m in _masks(max_distance // 2)])
-    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession))
     variants = spread.select(F.col("fingerprint").alias("b"), F.explode(masks).alias("mask")).select(
         F.col("b").bitwiseXOR(F.col("mask")).alias("variant"), "b"
     )
