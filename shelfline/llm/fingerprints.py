@@ -3,16 +3,15 @@
 A run of ``K`` words is an anchor if the smallest of its word hashes stands at
 its first or last place. Whether a run qualifies depends on its own words only,
 so a passage has the same anchors wherever it stands, and two texts can be
-matched by the anchors they share and where these lie. About 2 in ``K`` runs
-qualify, and every stretch of ``2 * K`` words keeps some.
+matched by the anchors they share. About 2 in ``K`` runs
+qualify, and every stretch of ``2 * K`` words keeps some. An anchor counts as
+often as it occurs.
 
 Everything here is a column expression or a DataFrame operation in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +22,12 @@ from shelfline.runtime import shuffle_partitions
 K = 5
 
 
-def _anchors(text: Column, k: int, result: Callable[[Column, Column], Column]) -> Column:
-    """``result(position, hash)`` of each anchor, in text order."""
+def anchors(text: Column, k: int = K) -> Column:
+    """Hashes (32 bits) of all anchors in text order, repeated ones each time.
+
+    Case is ignored. A text of fewer than ``k`` words has one anchor, the hash
+    of all its words; a text without words has none.
+    """
 
     def choose(h: Column) -> Column:
         def qualifies(i: Column) -> Column:
@@ -32,42 +35,57 @@ def _anchors(text: Column, k: int, result: Callable[[Column, Column], Column]) -
             return F.least(F.get(h, i), F.get(h, i + (k - 1))) <= inner
 
         runs = F.filter(F.sequence(F.lit(0), F.size(h) - k), qualifies)
-        whole = F.array(result(F.lit(0), F.hash(h)))
+        whole = F.array(F.hash(h))
         return (
             F.when(F.size(h) == 0, F.slice(whole, 1, 0))
             .when(F.size(h) < k, whole)
-            .otherwise(F.transform(runs, lambda i: result(i, F.hash(F.slice(h, i + 1, k)))))
+            .otherwise(F.transform(runs, lambda i: F.hash(F.slice(h, i + 1, k))))
         )
 
     return let(F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)), choose)
 
 
-def anchors(text: Column, k: int = K) -> Column:
-    """Array of structs (at: word position from 0, hash: 32 bits), in text order.
+def fingerprint(hashes: Column) -> Column:
+    """Anchor hashes as text, eight hex digits each; empty if there are none."""
+    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
-    Case is ignored. A text of fewer than ``k`` words has one anchor, the hash
-    of all its words; a text without words has none.
-    """
-    return _anchors(text, k, lambda at, hashed: F.struct(at.alias("at"), hashed.alias("hash")))
 
+def _repeats(hashes: Column) -> Column:
+    """All but the first of each group of equal elements, sorted."""
+    return let(F.sort_array(hashes), lambda h: F.filter(h, lambda x, i: x == F.get(h, i - 1)))
 
-def anchor_set(text: Column, k: int = K) -> Column:
-    """The distinct anchor hashes of a text, by first appearance."""
-    return F.array_distinct(_anchors(text, k, lambda at, hashed: hashed))
 
+def _in_common(a: Column, b: Column) -> Column:
+    """Number of elements two arrays share, each as often as both have it."""
+    sided = F.concat(
+        F.transform(_repeats(a), lambda x: x.cast("long") * 2),
+        F.transform(_repeats(b), lambda x: x.cast("long") * 2 + 1),
+    )
+    # Sorted, the elements of ``a`` stand right before their equals of ``b``.
+    start = F.struct(F.lit(None).cast("long").alias("last"), F.lit(0).alias("left"), F.lit(0).alias("n"))
+
+    def step(acc: Column, x: Column) -> Column:
+        value = F.shiftright(x, 1)
+        from_b = x.bitwiseAND(F.lit(1)) == 1
+        left = F.when(acc["last"] == value, acc["left"]).otherwise(0)
+        met = F.when(from_b & (left > 0), 1).otherwise(0)
+        return F.struct(
+            value.alias("last"),
+            F.when(from_b, left - met).otherwise(left + 1).alias("left"),
+            (acc["n"] + met).alias("n"),
+        )
 
-def fingerprint(hashes: Column) -> Column:
-    """Anchor hashes as text, eight hex digits each; empty if there are none."""
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+    return F.size(F.array_intersect(a, b)) + F.aggregate(F.sort_array(sided), start, step, lambda acc: acc["n"])
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of anchors two sets have in common: 2|a and b| / (|a| + |b|).
+    """Share of anchors two texts have in common: 2|a and b| / (|a| + |b|).
 
-    Half a text kept gives about a half; two empty sets are alike (1.0).
+    Repeated anchors count each time. Half a text kept gives about a half; two
+    texts without anchors are alike (1.0).
     """
     both = F.size(a) + F.size(b)
-    return F.when(both == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(a, b)) / both)
+    return F.when(both == 0, F.lit(1.0)).otherwise(2.0 * _in_common(a, b) / both)
 
 
 def _descending_buckets(docs: DataFrame, id_col: str, n: int) -> DataFrame:
@@ -110,7 +128,7 @@ def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .withColumn("place", F.explode(F.when(F.col("before").isNull(), F.slice(places, 1, 1)).otherwise(places)))
         .select("place.bucket", "place.guest", "doc_id", "text")
         .repartition(shuffle_partitions(spark), "bucket")
-        .withColumn("hashes", anchor_set(F.col("text")))
+        .withColumn("hashes", anchors(F.col("text")))
     )
     order = Window.partitionBy("bucket").orderBy("guest", F.desc_nulls_last("doc_id"), "text")
     return (
@@ -138,7 +156,7 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     edited = with_next_document(docs, id_col, text_col).withColumn(
         "edited", half_replaced(F.col("text"), F.col("next_text"))
     )
-    edited = edited.withColumn("edited_hashes", anchor_set(F.col("edited")))
+    edited = edited.withColumn("edited_hashes", anchors(F.col("edited")))
     return edited.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),

@@ -30,12 +30,27 @@ def test_each_text_is_edited_with_the_next_by_descending_id(spark):
 def test_equal_texts_have_equal_fingerprints_and_shared_passages_shared_anchors(spark):
     a, b, passage = sentences(3, seed=4, words=80)
     rows = [(1, f"{a} {passage}"), (2, f"{passage} {b}"), (3, f"{a} {passage}"), (4, b)]
-    docs = documents(spark, rows).withColumn("set", fingerprints.anchor_set(F.col("text")))
+    docs = documents(spark, rows).withColumn("set", fingerprints.anchors(F.col("text")))
     sets = {r["doc_id"]: set(r["set"]) for r in docs.collect()}
     assert sets[1] == sets[3]
     assert len(sets[1] & sets[2]) > 20 and not sets[1] & sets[4]
 
 
+def test_a_passage_that_repeats_itself_counts_each_time(spark):
+    passage, *others = sentences(9, seed=5, words=30)
+    rows = [(2, " ".join([passage] * 8)), (1, " ".join(others))]
+    found = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(documents(spark, rows)).collect()}
+    assert 0.4 < found[2]["near_edited"] < 0.6
+    assert found[2]["near_next"] == 0
+
+
+def test_likeness_counts_what_both_have_as_often_as_both_have_it(spark):
+    a, b = [1, 1, 1, -2, -2, 3, 7], [-2, 1, 1, 5, 1, 1, -2, -2]
+    row = spark.createDataFrame([(a, b)], "a array<int>, b array<int>")
+    shared = sum((Counter(a) & Counter(b)).values())
+    assert row.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] == 2 * shared / (len(a) + len(b))
+
+
 def test_odd_rows_keep_their_number(spark):
     docs = documents(spark)
     assert fingerprints.fingerprint_documents(docs).count() == len(ODD)
