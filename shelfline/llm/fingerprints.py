@@ -1,11 +1,14 @@
-"""Document fingerprints from closed syncmers over words.
+"""Document fingerprints from closed syncmers over characters.
 
-A run of ``K`` words is an anchor if the smallest of its word hashes stands at
-its first or last place. Whether a run qualifies depends on its own words only,
-so a passage has the same anchors wherever it stands, and two texts can be
-matched by the anchors they share. About 2 in ``K`` runs
-qualify, and every stretch of ``2 * K`` words keeps some. An anchor counts as
-often as it occurs.
+A run of ``K`` characters is an anchor if the lowest of them, in a fixed order
+of all characters, stands at its first or last place. Whether a run qualifies
+depends on its own characters only, so a passage has the same anchors wherever
+it stands, and every stretch of ``2 * K`` characters keeps some. Runs that reach
+back over the start of the text are anchors too, so short texts have them as
+well. Spaces aren't needed. Characters beyond ASCII count as their UTF-8 bytes.
+
+An anchor counts as often as it occurs: a passage that fills half of a text has
+half of its anchors, even if it repeats itself.
 
 Everything here is a column expression or a DataFrame operation in the JVM.
 """
@@ -19,30 +22,64 @@ from pyspark.sql import functions as F
 from shelfline.llm.text import let, text_of, words
 from shelfline.runtime import shuffle_partitions
 
-K = 5
+K = 12
+START = "\n"  # stands before each text, and nowhere in it
+# Rare letters come first: the lowest character of a run is then seldom there twice.
+RARE_FIRST = ["qxzj", "kv", "wy", "bp", "gf", "m", "c", "u", "d", "l", "h"]
+
+
+def _ranks() -> list[str]:
+    """The characters U+0000 to U+00FF as regex classes, lowest first.
+
+    Digits, signs and continuation bytes of UTF-8 are dealt out among the
+    letters; what is everywhere in some texts, such as common letters, the space
+    and leading bytes, comes last.
+    """
+    ranks = [[ord(START)], *[[ord(c) for c in group] for group in RARE_FIRST], [ord(c) for c in " rsnioate"]]
+    placed = {code for rank in ranks for code in rank}
+    for code in range(256):
+        if code not in placed:
+            ranks[1 + code * 7 % len(RARE_FIRST) if code < 0xC0 else -1].append(code)
+    return ["".join(f"\\x{code:02x}" for code in rank) for rank in ranks]
+
+
+def _lowest_first(k: int, alone: bool) -> str:
+    """Regex that captures each run of ``k`` whose first character is the lowest.
+
+    With ``alone``, none of the others may be as low.
+    """
+    ranks = _ranks()
+
+    def choose(a: int, b: int) -> str:
+        # Halving the ranks finds the one of the first character in few steps.
+        if b - a == 1:
+            lower = "".join(ranks[: a + alone])
+            others = f"[^{lower}]" if lower else r"[\x00-\xff]"
+            return f"[{ranks[a]}]{others}{{{k - 1}}}+"
+        middle = (a + b) // 2 if b < len(ranks) else b - 1
+        return "(?:" + "|".join(f"(?=[{''.join(ranks[x:y])}]){choose(x, y)}" for x, y in ((middle, b), (a, middle))) + ")"
+
+    return f"(?=({choose(0, len(ranks))}))"
 
 
 def anchors(text: Column, k: int = K) -> Column:
-    """Hashes (32 bits) of all anchors in text order, repeated ones each time.
+    """Hashes (32 bits) of all anchors, repeated ones each time.
 
-    Case is ignored. A text of fewer than ``k`` words has one anchor, the hash
-    of all its words; a text without words has none.
+    Those that start with their lowest character come first, in text order, then
+    the others from the end of the text. Case and the kind and length of white
+    space are ignored. A text without words has none.
     """
 
-    def choose(h: Column) -> Column:
-        def qualifies(i: Column) -> Column:
-            inner = F.least(*[F.get(h, i + j) for j in range(1, k - 1)])
-            return F.least(F.get(h, i), F.get(h, i + (k - 1))) <= inner
-
-        runs = F.filter(F.sequence(F.lit(0), F.size(h) - k), qualifies)
-        whole = F.array(F.hash(h))
-        return (
-            F.when(F.size(h) == 0, F.slice(whole, 1, 0))
-            .when(F.size(h) < k, whole)
-            .otherwise(F.transform(runs, lambda i: F.hash(F.slice(h, i + 1, k))))
+    def find(plain: Column) -> Column:
+        found = F.concat(
+            F.regexp_extract_all(plain, F.lit(_lowest_first(k, False)), F.lit(1)),
+            F.transform(F.regexp_extract_all(F.reverse(plain), F.lit(_lowest_first(k, True)), F.lit(1)), F.reverse),
         )
+        return F.transform(found, lambda run: F.hash(run))
 
-    return let(F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)), choose)
+    plain = F.array_join(words(F.lower(text)), " ")
+    padded = F.concat(F.lit(START * (k - 1)), F.decode(F.encode(plain, "UTF-8"), "ISO-8859-1"))
+    return let(padded, find)
 
 
 def fingerprint(hashes: Column) -> Column:
@@ -81,8 +118,9 @@ def _in_common(a: Column, b: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of anchors two texts have in common: 2|a and b| / (|a| + |b|).
 
-    Repeated anchors count each time. Half a text kept gives about a half; two
-    texts without anchors are alike (1.0).
+    Repeated anchors count each time. Half a text kept gives about a half, or
+    more in a short text if it is the first half; two texts without anchors are
+    alike (1.0).
     """
     both = F.size(a) + F.size(b)
     return F.when(both == 0, F.lit(1.0)).otherwise(2.0 * _in_common(a, b) / both)

@@ -44,6 +44,27 @@ def test_a_passage_that_repeats_itself_counts_each_time(spark):
     assert found[2]["near_next"] == 0
 
 
+def test_short_and_unspaced_texts_keep_anchors_in_the_unchanged_half(spark):
+    texts = ["tiny", "two words", "three short words", "a few more words than that", "吾輩は猫である名前はまだ無いどこで生れたか", "abcdefghij" * 3 + "klmnopqrst" * 3]
+    rows = [(2 * i, t) for i, t in enumerate(texts)] + [(2 * i + 1, "0123456789" * 9) for i in range(-1, len(texts))]
+    found = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(documents(spark, rows)).collect()}
+    likenesses = [found[2 * i]["near_edited"] for i in range(len(texts))]
+    assert all(0.25 < x < 0.9 for x in likenesses), likenesses
+    assert all(found[2 * i]["near_next"] == 0 for i in range(len(texts)))
+
+
+def test_anchors_are_the_runs_with_their_lowest_character_at_an_end(spark):
+    text, k = " ".join(sentences(1, seed=6, words=200)), fingerprints.K
+    rank = {chr(int(code, 16)): i for i, codes in enumerate(fingerprints._ranks()) for code in codes.split(r"\x")[1:]}
+    padded = fingerprints.START * (k - 1) + text
+    runs = [padded[i : i + k] for i in range(len(padded) - k + 1)]
+    lowest = lambda r: min(rank[c] for c in r)
+    expected = [r for r in runs if lowest(r) in (rank[r[0]], rank[r[-1]]) and (rank[r[0]] == lowest(r) or lowest(r[:-1]) > rank[r[-1]])]
+    hashed = spark.createDataFrame([(r,) for r in expected], "r string").select(F.hash("r")).collect()
+    found = spark.createDataFrame([(text,)], "t string").select(fingerprints.anchors(F.col("t"))).first()[0]
+    assert Counter(found) == Counter(r[0] for r in hashed)
+
+
 def test_likeness_counts_what_both_have_as_often_as_both_have_it(spark):
     a, b = [1, 1, 1, -2, -2, 3, 7], [-2, 1, 1, 5, 1, 1, -2, -2]
     row = spark.createDataFrame([(a, b)], "a array<int>, b array<int>")
