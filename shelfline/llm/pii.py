@@ -123,10 +123,10 @@ def base_spans(text: Column) -> Column:
 
 
 def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """(doc_id, terms): revealing terms that occur in each document with any.
+    """(copy, terms): revealing terms that occur in each text with any.
 
-    ``found`` has doc_id, text and spans of the documents with protected
-    values, ``texts`` doc_id and text of all. Probabilities are shares of
+    ``copy`` is equal for equal texts. ``found`` has copy, text and spans of the documents with protected
+    values, ``texts`` copy and text of all. Probabilities are shares of
     places: a term's occurrences near a value in differing contexts, against
     its occurrences in the corpus.
     """
@@ -154,14 +154,14 @@ def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
         .join(common, "term").where(hidden <= HIDDEN_BITS).select("term", "together")
     )
     if candidates.isEmpty():
-        return candidates.select(F.lit(None).cast("long").alias("doc_id"), F.array("term").alias("terms"))
-    words = texts.select("doc_id", split_terms)
-    places = materialize(words.join(candidates, "term", "left_semi").groupBy("term", "doc_id").agg(F.count("*").alias("n")))
+        return candidates.select(F.lit(None).cast("long").alias("copy"), F.array("term").alias("terms"))
+    words = texts.select("copy", split_terms)
+    places = materialize(words.join(candidates, "term", "left_semi").groupBy("term", "copy").agg(F.count("*").alias("n")))
     telling = (
         places.groupBy("term").agg(F.sum("n").alias("everywhere")).join(candidates, "term").where(hidden <= HIDDEN_BITS)
     )
     return materialize(
-        places.join(telling.select("term"), "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        places.join(telling.select("term"), "term").groupBy("copy").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     )
 
 
@@ -173,9 +173,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     texts = docs.select(row.alias("row"), F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-    found = texts.select("doc_id", "text", base_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    terms = revealing_terms(found, texts.select("doc_id", "text"))
-    marked = texts.join(terms, "doc_id", "left").withColumn("base", base_spans(F.col("text")))
+    texts = texts.withColumn("copy", F.xxhash64("text"))
+    found = texts.select("copy", "text", base_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+    terms = revealing_terms(found, texts.select("copy", "text"))
+    # By text and not by id: ids can be null or repeated.
+    marked = texts.join(terms, "copy", "left").withColumn("base", base_spans(F.col("text")))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     extra = F.filter(
         F.coalesce(_spans(F.col("text"), pattern, "term"), F.array().cast(SPAN)),

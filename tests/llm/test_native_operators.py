@@ -155,3 +155,14 @@ def test_a_name_that_reveals_an_address_goes_too(spark):
     assert cleaned[999] == "nobody but [TERM] knew"
     assert "[TERM] wrote" in cleaned[0] and "[EMAIL]" in cleaned[0]
     assert cleaned[100] == rows[6][1]
+
+
+def cleaned_texts(spark, rows):
+    return [r["text"] for r in pii.remove_personal_data(documents(spark, rows)).orderBy("score", "doc_id").collect()]
+
+
+def test_a_revealing_name_goes_from_rows_without_an_id(spark):
+    # Names and addresses made up for the test.
+    fill = sentences(12, seed=11, words=12)
+    rows = [(i, f"{fill[i]} Zorblatt wrote from zb@mail.example.com {fill[-i - 1]}") for i in range(6)]
+    assert cleaned_texts(spark, rows + [(None, "nobody but Zorblatt knew")])[0] == "nobody but [TERM] knew"
