@@ -8,8 +8,9 @@ value over the corpus; when a reader who sees the term lacks at most
 ``HIDDEN_BITS`` of the information in the value, the term is replaced too.
 
 Terms are runs of letters and digits within ``CONTEXT`` characters of a
-protected value. Only contexts that differ both before and after the value count,
-so copies and near copies of one text are no evidence. Everything runs as DataFrame operations in the JVM.
+protected value. All counts are of distinct texts,
+so copies of a text are no evidence for or against a term; near copies count as
+texts of their own. Everything runs as DataFrame operations in the JVM.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from shelfline.runtime import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
 CONTEXT = 40
-MIN_CONTEXTS = 3
+MIN_TEXTS = 3
 HIDDEN_BITS = 1.0
 
 # Each pattern starts only where a run of its first characters does, or where
@@ -122,33 +123,38 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _terms_by_value(found: DataFrame) -> DataFrame:
+    """(copy, value, terms) for each protected value and what stands by it."""
+    terms = lambda text: F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+    # Words cut by the edge of the context are left out.
+    left = F.regexp_replace(F.expr(f"substring(text, greatest(s.start - {CONTEXT}, 0) + 1, least(s.start, {CONTEXT}))"), r"^[\p{L}\p{N}]+", "")
+    right = F.regexp_replace(F.expr(f"substring(text, s.end + 1, {CONTEXT})"), r"[\p{L}\p{N}]+$", "")
+    near = found.select("copy", "text", F.explode("spans").alias("s")).select(
+        "copy", F.col("s.value").alias("value"), terms(F.concat_ws(" ", left, right)).alias("terms")
+    )
+    return near
+
+
 def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """(copy, terms): revealing terms that occur in each text with any.
 
-    ``copy`` is equal for equal texts. ``found`` has copy, text and spans of the documents with protected
-    values, ``texts`` copy and text of all. Probabilities are shares of
-    places: a term's occurrences near a value in differing contexts, against
-    its occurrences in the corpus.
+    ``copy`` is equal for equal texts. ``found`` has copy, text and spans of the
+    documents with protected values, ``texts`` copy and text of all.
+    Probabilities are shares of distinct texts: those with the term by the
+    value, against all with the term.
     """
-    near = found.select("text", F.explode("spans").alias("s")).select(
-        F.col("s.value").alias("value"),
-        # Words cut by the edge of the context are left out.
-        F.regexp_replace(F.expr(f"substring(text, greatest(s.start - {CONTEXT}, 0) + 1, least(s.start, {CONTEXT}))"), r"^[\p{L}\p{N}]+", "").alias("left"),
-        F.regexp_replace(F.expr(f"substring(text, s.end + 1, {CONTEXT})"), r"[\p{L}\p{N}]+$", "").alias("right"),
-    )
-    words_near = F.regexp_extract_all(F.concat_ws(" ", "left", "right"), F.lit(TERM), F.lit(0))
     pairs = (
-        near.distinct()
-        .select("value", "left", "right", F.explode(F.array_distinct(words_near)).alias("term"))
+        _terms_by_value(found.dropDuplicates(["copy"]))
+        .select("copy", "value", F.explode("terms").alias("term"))
         .groupBy("value", "term")
-        .agg(F.least(F.count_distinct("left"), F.count_distinct("right")).alias("together"))
-        .where(F.col("together") >= MIN_CONTEXTS)
+        .agg(F.count_distinct("copy").alias("together"))
+        .where(F.col("together") >= MIN_TEXTS)
     )
     # -log2 p(value | term): the information in the value that the term leaves hidden.
     hidden = -F.log2(F.col("together") / F.col("everywhere"))
-    split_terms = F.explode(F.split("text", r"[^\p{L}\p{N}]+")).alias("term")
+    split_terms = F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{N}]+"))).alias("term")
     # A term too common in the documents with protected values is so in the whole corpus.
-    common = found.select(split_terms).groupBy("term").agg(F.count("*").alias("everywhere"))
+    common = found.dropDuplicates(["copy"]).select(split_terms).groupBy("term").agg(F.count("*").alias("everywhere"))
     candidates = materialize(
         pairs.groupBy("term").agg(F.max("together").alias("together"))
         .join(common, "term").where(hidden <= HIDDEN_BITS).select("term", "together")
@@ -156,9 +162,9 @@ def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     if candidates.isEmpty():
         return candidates.select(F.lit(None).cast("long").alias("copy"), F.array("term").alias("terms"))
     words = texts.select("copy", split_terms)
-    places = materialize(words.join(candidates, "term", "left_semi").groupBy("term", "copy").agg(F.count("*").alias("n")))
+    places = materialize(words.join(candidates, "term", "left_semi").distinct())
     telling = (
-        places.groupBy("term").agg(F.sum("n").alias("everywhere")).join(candidates, "term").where(hidden <= HIDDEN_BITS)
+        places.groupBy("term").agg(F.count("*").alias("everywhere")).join(candidates, "term").where(hidden <= HIDDEN_BITS)
     )
     return materialize(
         places.join(telling.select("term"), "term").groupBy("copy").agg(F.sort_array(F.collect_set("term")).alias("terms"))

@@ -161,6 +161,14 @@ def cleaned_texts(spark, rows):
     return [r["text"] for r in pii.remove_personal_data(documents(spark, rows)).orderBy("score", "doc_id").collect()]
 
 
+def test_copies_of_a_text_do_not_hide_a_revealing_name(spark):
+    # Names and addresses made up for the test.
+    fill = sentences(12, seed=9, words=12)
+    rows = [(i, f"{fill[i]} Zorblatt wrote from zb@mail.example.com {fill[-i - 1]}") for i in range(6)]
+    rows += [(100 + i, "nobody but Zorblatt knew, and Zorblatt kept quiet") for i in range(20)]
+    assert not any("Zorblatt" in text for text in cleaned_texts(spark, rows))
+
+
 def test_a_revealing_name_goes_from_rows_without_an_id(spark):
     # Names and addresses made up for the test.
     fill = sentences(12, seed=11, words=12)
