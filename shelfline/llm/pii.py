@@ -7,8 +7,8 @@ term reveals a protected value is its pointwise mutual information with the
 value over the corpus; when a reader who sees the term lacks at most
 ``HIDDEN_BITS`` of the information in the value, the term is replaced too.
 
-Terms are runs of letters and digits within ``CONTEXT`` characters of a
-protected value. All counts are of distinct texts,
+Terms are runs of letters and digits in the sentence or line of a protected
+value, or within ``CONTEXT`` characters of it. All counts are of distinct texts,
 so copies of a text are no evidence for or against a term; near copies count as
 texts of their own. Everything runs as DataFrame operations in the JVM.
 """
@@ -44,6 +44,7 @@ NEEDS = {
     "phone": r"\+[0-9]",
 }
 TERM = r"[\p{L}\p{N}]+"
+SENTENCE_END = r"(?<=[.!?。！？])\s+|[\r\n]+"
 
 
 def _digits(text: Column) -> Column:
@@ -132,7 +133,12 @@ def _terms_by_value(found: DataFrame) -> DataFrame:
     near = found.select("copy", "text", F.explode("spans").alias("s")).select(
         "copy", F.col("s.value").alias("value"), terms(F.concat_ws(" ", left, right)).alias("terms")
     )
-    return near
+    sentences = found.select("copy", F.explode(F.split("text", SENTENCE_END)).alias("text"))
+    sentences = sentences.withColumn("spans", base_spans(F.col("text"))).where(F.size("spans") > 0)
+    kinds = "|".join(KINDS).upper()
+    others = F.regexp_replace(redact(F.col("text"), F.col("spans")), rf"\[(?:{kinds})\]", " ")
+    same = sentences.select("copy", F.explode(F.array_distinct("spans.value")).alias("value"), terms(others).alias("terms"))
+    return near.unionByName(same)
 
 
 def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:

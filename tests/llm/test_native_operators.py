@@ -169,6 +169,15 @@ def test_copies_of_a_text_do_not_hide_a_revealing_name(spark):
     assert not any("Zorblatt" in text for text in cleaned_texts(spark, rows))
 
 
+def test_a_name_in_a_fixed_signature_or_far_off_in_the_sentence_goes(spark):
+    # Names, addresses and the company made up for the test.
+    fill = sentences(12, seed=10, words=12)
+    company = "Quux Widgets Limited, 12 Nowhere Lane, Farawaytown, all rights reserved"
+    rows = [(i, f"{fill[i]}.\nZorblatt zb@mail.example.com {company}") for i in range(6)]
+    rows += [(10 + i, f"Yelnick {fill[6 + i]} can be reached at yk@mail.example.com") for i in range(6)]
+    assert not any("Zorblatt" in text or "Yelnick" in text for text in cleaned_texts(spark, rows))
+
+
 def test_a_revealing_name_goes_from_rows_without_an_id(spark):
     # Names and addresses made up for the test.
     fill = sentences(12, seed=11, words=12)
