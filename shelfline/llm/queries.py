@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import bpe, fingerprints, language, packing, pii, quality_model, quality_rules, simhash, tokens, toxicity
+from shelfline.llm import (
+    bpe,
+    decontamination,
+    fingerprints,
+    language,
+    packing,
+    pii,
+    quality_model,
+    quality_rules,
+    simhash,
+    tokens,
+    toxicity,
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +99,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     scored = toxicity.score_toxicity(docs, fit_toxicity(docs, read_labels(spark, data_dir)))
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and a digest of their ids."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontamination.benchmark_overlaps(read_documents(spark, data_dir), benchmark)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
