@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import (
+    alignment,
     bpe,
     decontamination,
     fingerprints,
@@ -114,3 +115,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in each document, with a digest of their groups."""
+    paths = map(tokens.tokenizer_path, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = alignment.align_tokenizers(read_documents(spark, data_dir), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
