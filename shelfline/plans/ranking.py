@@ -74,7 +74,9 @@ def ranker_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _split_features(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Model inputs with their split, which follows from the key alone."""
-    feats = ranking.dataset_split(ranking.ranker_features(samples_table(spark, data_dir, out)))
+    samples = samples_table(spark, data_dir, out)
+    ranking.scaling_ranges(samples).write.mode("overwrite").parquet(out + "/scaling_ranges")
+    feats = ranking.dataset_split(ranking.ranker_features(samples))
     return write_and_read(feats, out + "/ranker_features")
 
 
@@ -139,8 +141,13 @@ def ranker_tuning(
     )
 
 
-def save_models(fm: PipelineModel, emb: DataFrame, mlp, path: str) -> str:
-    """Write the fitted models and vectors under one version folder, replacing it."""
+def save_models(fm: PipelineModel, emb: DataFrame, mlp, path: str, ranges: DataFrame | None = None) -> str:
+    """Write the fitted models and vectors under one version folder, replacing it.
+
+    With ``ranges``, the folder can also scale and score new pairs of reader and book.
+    """
+    if ranges is not None:
+        ranges.write.mode("overwrite").parquet(path + "/scaling_ranges")
     fm.write().overwrite().save(path + "/supervised_embeddings_model")
     emb.write.mode("overwrite").parquet(path + "/supervised_embeddings")
     mlp.write().overwrite().save(path + "/ranker")
@@ -164,7 +171,8 @@ def ranker_training(
     """
     out = _out(spark, "ranker_training", output_dir)
     feats, fm, emb, mlp = _train(spark, data_dir, out)
-    save_models(fm, emb, mlp, f"{out}/models/{version or model_version()}")
+    ranges = spark.read.parquet(out + "/scaling_ranges")
+    save_models(fm, emb, mlp, f"{out}/models/{version or model_version()}", ranges)
     test = feats.where(F.col("split") == "test")
     scores = write_and_read(ranking.score(mlp, test, emb), out + "/test_scores")
     metrics.prediction_report(scores, 12, "book_ratings_id").show(12, truncate=False)
