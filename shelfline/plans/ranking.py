@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import features, metrics, ranking
+from shelfline.operators import categories, features, metrics, ranking
 from shelfline.plans.common_sql import SAMPLES, with_ctes
 from shelfline.plans.prepare import SAMPLES_SCHEMA, build_training_samples, samples_table
 from shelfline.runtime import new_output_dir
@@ -176,16 +176,43 @@ def ranker_training(
     test = feats.where(F.col("split") == "test")
     scores = write_and_read(ranking.score(mlp, test, emb), out + "/test_scores")
     metrics.prediction_report(scores, 12, "book_ratings_id").show(12, truncate=False)
+    return _evaluation(feats, scores)
+
+
+def _evaluation(feats: DataFrame, scores: DataFrame) -> DataFrame:
+    """One row: sizes of the train and test sets, and the metrics of the test scores."""
     la = metrics.loss_and_accuracy(scores).first()
-    roc = metrics.roc_auc(scores).first()[0]
-    pr = metrics.pr_auc(scores).first()[0]
+    roc, pr = metrics.roc_auc(scores).first()[0], metrics.pr_auc(scores).first()[0]
     n_train = feats.where(F.col("split") == "train").count()
-    return spark.createDataFrame(
+    return feats.sparkSession.createDataFrame(
         [(n_train, la["n_rows"], la["loss"], la["accuracy"], roc, pr)],
         "n_train BIGINT, n_test BIGINT, loss DOUBLE, accuracy DOUBLE, roc_auc DOUBLE, pr_auc DOUBLE",
     )
 
 
+def ranker_training_all_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str | None = None
+) -> DataFrame:
+    """Train and evaluate the ranker with text categories beside reader, book and age.
+
+    The rows, network and metrics are those of ``ranker_training``. The vectors
+    of all categories and the network are saved under ``all_features`` in the
+    output folder.
+    """
+    out = _out(spark, "ranker_training_all_features", output_dir)
+    texts = ("location", "book_title", "book_author", "publisher")
+    rows = ranking.ranker_features(samples_table(spark, data_dir, out), keep=texts)
+    feats = write_and_read(ranking.dataset_split(rows), out + "/features")
+    train = feats.where(F.col("split") == "train")
+    path = f"{out}/all_features/{version or model_version()}"
+    vectors = write_and_read(categories.learn_vectors(train), path + "/category_vectors")
+    model = ranking.fit_network(categories.with_vectors(train, vectors))
+    model.write().overwrite().save(path + "/ranker")
+    test = model.transform(categories.with_vectors(feats.where(F.col("split") == "test"), vectors))
+    scores = test.select("book_ratings_id", "label", vector_to_array("probability")[1].alias("score"))
+    return _evaluation(feats, write_and_read(scores, out + "/test_scores"))
+
+
 def batch_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
