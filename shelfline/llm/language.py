@@ -13,7 +13,6 @@ rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,6 @@ GRAMS = (2, 3, 4)
 WIDTH = 16
 PER_LANGUAGE = 500  # sampled documents for each language
 BLOCK = 1 << 18
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -59,7 +57,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, score, accepted); texts without letters are ``und`` and rejected."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not text or not any(map(str.isalpha, text)) or not self.languages:
             return UNKNOWN, 0.0, False
         total, n = np.zeros(len(self.languages)), 0
         for buckets in subwords(text):

@@ -29,7 +29,6 @@ from shelfline.runtime import materialize
 BEGINNINGS = (4, 5)
 BLOCK = 1 << 18
 POSITIVES, UNLABELLED = 2000, 6000  # sampled documents, about
-MAX_FEATURES = 300
 CERTAIN = 0.6
 SPACE = re.compile(r"\s")
 
@@ -153,11 +152,8 @@ def fit_toxicity_model(
     counted = each.groupBy("feature").agg(F.count_if("p").alias("in_p"), F.count_if("u").alias("in_u"))
     expected = (F.col("in_u") + 1) / sizes["u"] * sizes["p"]
     evidence = F.col("in_p") * F.log(F.col("in_p") / expected) - F.col("in_p") + expected
-    telling = (
-        counted.where((F.col("in_p") * prior >= CERTAIN * expected) & (evidence >= F.log(F.lit(n_features))))
-        .orderBy(F.desc(evidence), "feature")
-        .limit(MAX_FEATURES)
-    )
+    # All of them are kept; there are no more than the sampled texts have.
+    telling = counted.where((F.col("in_p") * prior >= CERTAIN * expected) & (evidence >= F.log(F.lit(n_features))))
     kept = np.sort(np.array([r["feature"] for r in telling.collect()], "i4").view("u4"))
     if not len(kept):
         return empty

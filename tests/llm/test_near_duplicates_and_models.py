@@ -62,6 +62,8 @@ def test_language_of_unseen_texts(spark):
     odd = language.identify_languages(documents(spark), model)
     assert odd.count() == len(ODD)
     assert {r[0] for r in odd.where("doc_id in (1, 2, 3)").select("lang_pred").collect()} == {"und"}
+    numbers = documents(spark, [(1, "½ ² ① Ⅷ 12")])
+    assert language.identify_languages(numbers, model).first()["lang_pred"] == "und"
     nothing = language.fit_language_model(rows.where("false"))
     assert language.identify_languages(rows, nothing).where("lang_pred != 'und'").count() == 0
 
@@ -86,6 +88,16 @@ def test_toxic_texts_are_found_from_confirmed_ones_alone(spark):
     assert toxicity.score_toxicity(docs, untaught).where("abs(score - 0.1) > 1e-6").count() == 0
 
 
+def test_all_telling_words_are_kept(spark):
+    # Each word with "zzvile" stands for an insult.
+    words = [f"{a}{b}zzvile" for a in "klmnopqrstuvwxy" for b in "klmnopqrst"]
+    rows = [(i, t + " " + " ".join(words[i // 8 % 10 :: 10]) if i % 8 == 0 else t) for i, t in enumerate(sentences(1600, words=10))]
+    docs = documents(spark, rows)
+    model = toxicity.fit_toxicity_model(docs, docs.where("doc_id % 8 = 0").select("doc_id"), prior=0.125)
+    assert len(model.features) > 400
+    assert np.isin(toxicity.word_features(" ".join(words)), model.features).all()
+
+
 def test_quality_of_unseen_texts(spark):
     good = [(i, t) for i, t in enumerate(sentences(150))]
     bad = [(1000 + i, t.upper() if i % 2 else t.replace(" ", "$$ ")) for i, t in enumerate(sentences(60, seed=6))]
