@@ -43,8 +43,17 @@ def whole_number(c, max_value: int | None = None) -> Column:
 
 
 def rating_value(c) -> Column:
-    """A valid rating: a whole number from 0 to 10 written in digits."""
-    return whole_number(c, MAX_RATING)
+    """A valid rating: a whole number from 0 to 10 written in digits.
+
+    Nearly all ratings are written plainly; only the others are trimmed and checked.
+    """
+    plain = _col(c).isin([str(n) for n in range(MAX_RATING + 1)])
+    return F.when(plain, _col(c).try_cast("int")).otherwise(whole_number(c, MAX_RATING))
+
+
+def has_text(c) -> Column:
+    """Whether any character is other than white space."""
+    return _col(c).rlike(r"[^\s\x{85}\p{Z}]")
 
 
 def isbn_clean(c) -> Column:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.cleaning import GOOD_RATING, rating_value, strip
+from shelfline.functions.cleaning import GOOD_RATING, has_text, rating_value, strip
 from shelfline.operators.ordering import with_next
 from shelfline.operators.prepare import distinct_lines
 
@@ -60,7 +60,7 @@ def liked_lines(raw_ratings: DataFrame, threshold: int = GOOD_RATING) -> DataFra
     """
     keep = (
         F.col("user_id").isNotNull()
-        & (strip("isbn") != "")
+        & has_text("isbn")
         & (F.col("rating") >= F.lit(threshold))
     )
     return (
@@ -80,7 +80,7 @@ def liked_lines_by_time(book_ratings: DataFrame, threshold: int = GOOD_RATING) -
     return book_ratings.where(
         (F.col("book_rating") >= F.lit(threshold))
         & F.col("user_id").isNotNull()
-        & (strip("isbn") != "")
+        & has_text("isbn")
         & F.col("timestamp").isNotNull()
     ).select(
         "user_id",
