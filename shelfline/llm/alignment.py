@@ -34,6 +34,7 @@ BUCKETS = 256  # parts of all pairs, by the first tokenizer's id
 FAN_IN = 32  # vectors summed at once
 LOOKED_UP = 1 << 22  # pairs whose counts a task holds at once; one bucket at least
 GATHERED = 1 << 21  # pairs counted at once within a task
+REMEMBERED = 600_000  # units whose links a worker keeps, as encoding is most of the work
 FLUSHED = 1 << 22  # distinct pairs after which a task writes its counts
 
 
@@ -107,13 +108,17 @@ def unit_pairs(path_a: str, path_b: str) -> tokens.Remembered:
         data, ends = links.pair.tobytes(), 8 * np.cumsum(np.bincount(links.unit, minlength=len(units)))
         return (data[start:end] if known else None for known, start, end in zip(spelled, [0, *ends], ends))
 
-    return tokens.Remembered(encode)
+    return tokens.Remembered(encode, REMEMBERED)
 
 
-def aligned_texts(texts: Iterable[str | None], units: tokens.Remembered) -> Iterator[list]:
-    """What is remembered of the units of each text; nothing if the tokens don't spell one of them."""
+def aligned_texts(texts: Iterable[str | None], units: tokens.Remembered, once: bool = False) -> Iterator[list]:
+    """What is remembered of the units of each text; nothing if the tokens don't spell one of them.
+
+    With ``once``, a unit that occurs again in the text is left out.
+    """
+    kept = set if once else list
     for batch in tokens.batches(t or "" for t in texts):
-        parts = [UNITS.findall(" " + text) if text else [] for text in batch]
+        parts = [kept(UNITS.findall(" " + text)) if text else [] for text in batch]
         units.learn(set(chain.from_iterable(parts)))
         for part in parts:
             found = list(map(units.__getitem__, part))
@@ -184,7 +189,8 @@ class PairCounts:
         if not hasattr(self, "units"):
             best = np.zeros(int(self.keys.max() >> 32) + 1, "int64")
             np.maximum.at(best, self.keys >> 32, self.counts)
-            self.units = tokens.Remembered(lambda units: self.describe(best, units, load_aligner(path_a, path_b)))
+            unit_pairs.cache_clear()  # the first pass is over
+            self.units = tokens.Remembered(lambda units: self.describe(best, units, load_aligner(path_a, path_b)), REMEMBERED)
         return self.units
 
     def describe(self, best: np.ndarray, units: list[str], aligner: Aligner) -> Iterator[tuple | None]:
@@ -232,8 +238,8 @@ def count_pairs(texts: DataFrame, path_a: str, path_b: str) -> DataFrame:
             return pd.DataFrame(rows, columns=["bucket", "node", "keys", "counts"])
 
         for batch in batches:
-            for parts in aligned_texts(batch["text"], units):
-                new.append(np.unique(np.frombuffer(b"".join(set(parts)), "int64")))
+            for parts in aligned_texts(batch["text"], units, once=True):
+                new.append(np.unique(np.frombuffer(b"".join(parts), "int64")))
                 size += len(new[-1])
                 if size >= GATHERED:
                     keys, counts = summed([keys, *new], [counts, np.ones(size)])

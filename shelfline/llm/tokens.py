@@ -69,12 +69,12 @@ def special_strings(path: str) -> re.Pattern:
 class Remembered(dict):
     """Value of each piece of text, computed in batches when first met.
 
-    The first ``REMEMBERED`` pieces stay, which holds the frequent ones; others
+    The first ``limit`` pieces stay, which holds the frequent ones; others
     last for one batch of texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = REMEMBERED):
+        self.encode, self.limit = encode, limit
         self.passing: list[str] = []
 
     def learn(self, pieces: set[str]) -> None:
@@ -84,7 +84,7 @@ class Remembered(dict):
         self.passing = []
         for batch in batches([p for p in pieces if p not in self]):
             for piece, value in zip(batch, self.encode(batch)):
-                if len(self) >= REMEMBERED or len(piece) > LONGEST_REMEMBERED:
+                if len(self) >= self.limit or len(piece) > LONGEST_REMEMBERED:
                     self.passing.append(piece)
                 self[piece] = value
 
