@@ -22,6 +22,8 @@ from shelfline.runtime import materialize, shuffle_partitions
 _PART = "_range_part"
 _ROW = "_range_row"
 _OFFSET = "_range_offset"
+SAMPLED_PER_RANGE = 100
+HASH_STEPS = 1 << 40
 
 
 def _range_sorted(df: DataFrame, order: Sequence, num_partitions: int | None) -> DataFrame:
@@ -155,6 +157,22 @@ def with_next(
     return out.drop(_PART, _ROW, "_has_next", *["_follow_" + c for c in cols])
 
 
+def range_cuts(df: DataFrame, key: str, num_ranges: int) -> list[float]:
+    """Boundaries that cut a numeric column's distinct values into ranges of like size.
+
+    They are quantiles of about ``SAMPLED_PER_RANGE`` distinct values per range,
+    chosen by hash, so the driver gets a number of values that depends on the
+    number of ranges and not on the rows.
+    """
+    n_rows = df.count() if num_ranges > 1 else 0
+    if not n_rows:
+        return []
+    share = min(1.0, SAMPLED_PER_RANGE * num_ranges / n_rows)
+    chosen = F.abs(F.xxhash64(key) % HASH_STEPS) < int(share * HASH_STEPS) + 1
+    values = sorted(float(r[0]) for r in df.select(key).where(F.col(key).isNotNull() & chosen).distinct().collect())
+    return sorted({values[i * len(values) // num_ranges] for i in range(1, num_ranges)}) if values else []
+
+
 def dense_ids_by_number(
     df: DataFrame,
     key: str,
@@ -164,17 +182,14 @@ def dense_ids_by_number(
     """Dense ids 1..N over the distinct values of a numeric key, in key order.
 
     Rows with the same key must be copies; one row per key is kept. Bucket
-    boundaries come from a quantile sketch of the key (one pass over that
-    column), per-bucket distinct counts (one more) give each bucket its
+    boundaries come from a bounded sample of the keys, exact per-bucket distinct counts (one more) give each bucket its
     offset, and a single shuffle by bucket carries the rows: copies are
     dropped and rows numbered inside their bucket without a further
     exchange. Nothing is written, and no task sees more than one bucket.
     """
     spark = df.sparkSession
     n = num_buckets or shuffle_partitions(spark)
-    probs = [i / n for i in range(1, n)]
-    # An error of a quarter of a bucket keeps the buckets apart, however many are asked for.
-    cuts = sorted({float(c) for c in df.approxQuantile(key, probs, 1 / (4 * n))}) if probs else []
+    cuts = range_cuts(df, key, n)
     if cuts:
         splits = [float("-inf"), *cuts, float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket").transform(

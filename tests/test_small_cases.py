@@ -226,3 +226,14 @@ def test_dense_ids_by_number_skip_copies(spark):
     df = spark.createDataFrame(rows, "k BIGINT, v STRING").repartition(5)
     got = {r.k: r.id for r in dense_ids_by_number(df, "k", "id", num_buckets=6).collect()}
     assert len(got) == 3000 and all(got[k * 3] == k + 1 for k in range(3000))
+
+
+def test_range_cuts_are_even_and_few(spark):
+    """One value on a third of the rows doesn't move the boundaries."""
+    from shelfline.operators.ordering import range_cuts
+
+    rows = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN 5 ELSE id END AS k")
+    cuts = range_cuts(rows, "k", 8)
+    assert len(cuts) == 7
+    assert all(abs(c - 7_500 * (i + 1)) < 2_500 for i, c in enumerate(cuts))
+    assert range_cuts(rows, "k", 1) == [] and range_cuts(rows.where("false"), "k", 8) == []
