@@ -98,6 +98,33 @@ def stats_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
+def rating_history(book_ratings: DataFrame, key: str, name: str) -> DataFrame:
+    """(book_ratings_id, <name>_count, <name>_avg): the ratings with the same ``key`` before each one.
+
+    Totals run over all ratings in order of (key, book_ratings_id), so one key
+    with a large share of them is spread over many tasks; what stood before a
+    key's first rating is then taken off. Rows without a key have no history.
+    """
+    rating = F.col("book_rating")
+    rows = book_ratings.where(F.col(key).isNotNull()).select(
+        key, "book_ratings_id", F.coalesce(rating, F.lit(0)).cast("bigint").alias("points"), rating.isNotNull().cast("bigint").alias("valid")
+    )
+    running = with_running_totals(rows, [key, "book_ratings_id"], ["points", "valid"], position_col="rows_cum")
+    before = materialize(
+        running.select(
+            key, "book_ratings_id", "rows_cum",
+            (F.col("points_cum") - F.col("points")).alias("points_cum"),
+            (F.col("valid_cum") - F.col("valid")).alias("valid_cum"),
+        )
+    )
+    totals = ("rows", "points", "valid")
+    first = before.groupBy(key).agg(*[F.min(f"{c}_cum").alias(f"{c}_first") for c in totals])
+    rows_, points, valid = [F.col(f"{c}_cum") - F.col(f"{c}_first") for c in totals]
+    return before.join(first, key).select(
+        "book_ratings_id", rows_.alias(f"{name}_count"), F.when(valid > 0, points / valid).alias(f"{name}_avg")
+    )
+
+
 def min_max_scaled(df: DataFrame, col: str, out_col: str) -> DataFrame:
     """(x - min) / (max - min) over all rows; 0.5 everywhere when max == min."""
     bounds = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi")).first()

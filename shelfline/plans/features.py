@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.cleaning import whole_number
 from shelfline.operators import features, prepare
 from shelfline.plans.common_sql import RATED_LINES, SAMPLES, USERS_BOOKS, with_ctes
-from shelfline.plans.prepare import build_training_samples
+from shelfline.plans.prepare import build_training_samples, samples_table
 from shelfline.runtime import new_output_dir
 from shelfline.sources.files import write_and_read
 from shelfline.sources.raw import read_raw
@@ -145,6 +145,20 @@ def sample_item_features(spark: SparkSession, data_dir: str, output_dir: str | N
     ).select("book_ratings_id", "isbn", "rating_count", "avg_rating_bucket", "scaled_rating_count")
 
 
+def sample_history_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each training sample with its reader's and its book's ratings before it.
+
+    Number and mean of the earlier ratings only, so that no feature gives the
+    sample's own label away, as statistics over the whole feed do.
+    """
+    out = output_dir or new_output_dir(spark, "sample_history_features")
+    samples = samples_table(spark, data_dir, out).select("book_ratings_id", "user_id", "isbn")
+    ratings = spark.read.parquet(out + "/book_ratings")
+    readers = features.rating_history(ratings, "user_id", "user")
+    books = features.rating_history(ratings, "isbn", "isbn")
+    return samples.join(readers, "book_ratings_id").join(books, "book_ratings_id")
+
+
 # Reference SQL (DuckDB) for the exact jobs of this module.
 
 _STATS = RATED_LINES + """, sums AS (
@@ -203,7 +217,7 @@ YEAR_ONE_HOT_SQL = with_ctes(
     "AS vector_size, CASE WHEN year_of_publication >= 0 THEN year_of_publication END AS hot_index FROM years",
 )
 
-_TAGS = """
+TAGS = """
 tags AS (
   SELECT movie_id, CAST(t.pos AS INTEGER) AS seq_pos, t.tag
   FROM raw_tagged_items,
@@ -216,23 +230,23 @@ tags AS (
   FROM tags GROUP BY tag
 )"""
 
-EXPLODE_TAGS_SQL = with_ctes(_TAGS, "SELECT movie_id, seq_pos, tag FROM tags")
+EXPLODE_TAGS_SQL = with_ctes(TAGS, "SELECT movie_id, seq_pos, tag FROM tags")
 
-TAG_INDEX_SQL = with_ctes(_TAGS, "SELECT tag, tag_count, tag_index FROM tag_idx")
+TAG_INDEX_SQL = with_ctes(TAGS, "SELECT tag, tag_count, tag_index FROM tag_idx")
 
 TAG_VOCABULARY_SIZE_SQL = with_ctes(
-    _TAGS, "SELECT CAST(coalesce(max(tag_index) + 1, 0) AS INTEGER) AS vocabulary_size FROM tag_idx"
+    TAGS, "SELECT CAST(coalesce(max(tag_index) + 1, 0) AS INTEGER) AS vocabulary_size FROM tag_idx"
 )
 
 GENRE_MULTI_HOT_SQL = with_ctes(
-    _TAGS,
+    TAGS,
     "SELECT i.movie_id, CAST((SELECT count(*) FROM tag_idx) AS INTEGER) AS vector_size, "
     "coalesce((SELECT list(DISTINCT x.tag_index ORDER BY x.tag_index) FROM tags t JOIN tag_idx x USING (tag) "
     "WHERE t.movie_id = i.movie_id), []) AS tag_indexes FROM raw_tagged_items i",
 )
 
 VIEWER_GENRE_PROFILE_SQL = with_ctes(
-    _TAGS
+    TAGS
     + """, item_tags AS (SELECT DISTINCT movie_id, tag, tag_index FROM tags JOIN tag_idx USING (tag)
 ), sums AS (
   SELECT user_id, tag, tag_index, count(*) AS n FROM raw_context JOIN item_tags USING (movie_id) GROUP BY ALL
@@ -250,7 +264,7 @@ VIEWER_GENRE_PROFILE_SQL = with_ctes(
 )
 
 GENRE_VOCABULARY_INDEX_SQL = with_ctes(
-    _TAGS,
+    TAGS,
     "SELECT movie_id, seq_pos, tag, CAST(coalesce(list_position(['Film-Noir', 'Action', 'Adventure', "
     "'Horror', 'Romance', 'War', 'Comedy', 'Western', 'Documentary', 'Sci-Fi', 'Drama', 'Thriller', "
     "'Crime', 'Fantasy', 'Animation', 'IMAX', 'Mystery', 'Children', 'Musical'], tag) - 1, 19) AS INTEGER) "
@@ -281,3 +295,18 @@ SAMPLE_ITEM_FEATURES_SQL = with_ctes(
     "c.scaled_rating_count FROM samples sm JOIN stats s USING (isbn) LEFT JOIN bucketed b USING (isbn) "
     "JOIN scaled c USING (isbn)",
 )
+
+SAMPLE_HISTORY_FEATURES_SQL = with_ctes(
+    SAMPLES
+    + """, history AS (
+  SELECT book_ratings_id, count(*) OVER reader - 1 AS user_count,
+         avg(book_rating) OVER (reader ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS user_avg,
+         count(*) OVER book - 1 AS isbn_count,
+         avg(book_rating) OVER (book ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS isbn_avg
+  FROM book_ratings
+  WINDOW reader AS (PARTITION BY user_id ORDER BY book_ratings_id),
+         book AS (PARTITION BY isbn ORDER BY book_ratings_id)
+)""",
+    "SELECT CAST(book_ratings_id AS BIGINT) AS book_ratings_id, user_id, isbn, user_count, user_avg, isbn_count, isbn_avg "
+    "FROM samples JOIN history USING (book_ratings_id)",
+)
