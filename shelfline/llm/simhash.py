@@ -17,13 +17,14 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.runtime import materialize, shuffle_partitions
 
 SEED = 42
 BLOCK = 1 << 16  # shingles whose bits are counted at once
+FREQUENT = 1000  # a fingerprint on more than one row in so many is frequent
 
 
 def simhash(text: str, shingle: int = 3) -> int:
@@ -109,6 +110,19 @@ def fingerprint_groups(fingerprints: DataFrame, max_distance: int = 2) -> DataFr
     return groups.withColumnRenamed("node", "fingerprint")
 
 
+def first_of_group(prints: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """(fingerprint, n, component, first): each distinct fingerprint with its rows' number and its group's ``first``.
+
+    ``first`` is a minimum over rows. It is taken per fingerprint before groups
+    are joined, so copies never meet in one task.
+    """
+    own = materialize(prints.groupBy("fingerprint").agg(first.alias("own"), F.count(F.lit(1)).alias("n")))
+    groups = fingerprint_groups(own, max_distance)
+    named = own.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    firsts = named.groupBy("component").agg(F.min("own").alias("first"))
+    return named.select("fingerprint", "n", "component").join(firsts, "component")
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -122,18 +136,16 @@ def near_duplicates(
     prints = materialize(
         docs.select(F.col(id_col).alias("doc_id"), simhash_column(text_col, shingle).alias("fingerprint"))
     )
-    named = _with_component(prints, max_distance)
-    firsts = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(firsts, "component").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    names = materialize(first_of_group(prints, F.min("doc_id"), max_distance))
+    # Fewer than FREQUENT fingerprints can be that frequent. They are sent to all tasks, where their rows stay.
+    least = prints.count() / FREQUENT
+    frequent = F.broadcast(names.where(F.col("n") > least).select("fingerprint", "first"))
+    others = names.where(F.col("n") <= least).select("fingerprint", "first")
+    named = prints.join(frequent, "fingerprint").unionByName(
+        prints.join(frequent, "fingerprint", "left_anti").join(others, "fingerprint")
     )
-
-
-def _with_component(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add ``component``; a fingerprint without links is its own."""
-    groups = fingerprint_groups(prints, max_distance)
-    return prints.join(groups, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
+    return named.select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id")
     )
 
 
@@ -153,7 +165,6 @@ def keep_one_per_group(
             F.monotonically_increasing_id().alias("number"),
         )
     )
-    named = _with_component(numbered.select("id", "number", "fingerprint"), max_distance)
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "number"))
-    stay = named.groupBy("component").agg(first.alias("first")).select("first.number")
+    stay = first_of_group(numbered.select("id", "number", "fingerprint"), first, max_distance).select("first.number").distinct()
     return numbered.join(stay, "number", "left_semi").select("row.*")

@@ -43,6 +43,17 @@ def test_groups_match_all_pairs(spark):
     assert simhash.keep_one_per_group(documents(spark).where("false")).count() == 0
 
 
+def test_frequent_copies_get_the_same_groups(spark, monkeypatch):
+    texts = sentences(10, words=40)
+    docs = documents(spark, [(i, texts[0] if i % 2 else texts[i % 10]) for i in range(60)] + [(None, texts[0])])
+    rows = lambda: sorted(map(repr, simhash.near_duplicates(docs).collect()))
+    all_frequent = rows()
+    monkeypatch.setattr(simhash, "FREQUENT", 3)
+    assert rows() == all_frequent and len(all_frequent) == 61
+    monkeypatch.setattr(simhash, "FREQUENT", 1)
+    assert rows() == all_frequent
+
+
 def test_long_chains_become_one_group(spark):
     chain = [(1 << i) - 1 for i in range(0, 62, 2)]
     prints = spark.createDataFrame([(c,) for c in chain + [-1]], "fingerprint long")
