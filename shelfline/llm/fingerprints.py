@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.text import let, text_of, words
+from shelfline.operators.ordering import range_cuts
 from shelfline.runtime import shuffle_partitions
 
 K = 12
@@ -130,9 +131,8 @@ def _descending_buckets(docs: DataFrame, id_col: str, n: int) -> DataFrame:
     """Add ``bucket``: ranges of the id from high to low, nulls last, about even."""
     key = F.coalesce(-F.col(id_col).cast("double"), F.lit(float("inf")))
     keyed = docs.withColumn("_key", key)
-    probs = [i / n for i in range(1, n)]
     ids = docs.where(F.col(id_col).isNotNull()).select((-F.col(id_col).cast("double")).alias("k"))
-    cuts = sorted(set(ids.approxQuantile("k", probs, 1 / (4 * n)))) if probs else []
+    cuts = range_cuts(ids, "k", n)
     if not cuts:
         return keyed.withColumn("bucket", F.lit(0)).drop("_key")
     splits = [float("-inf"), *cuts, float("inf")]
