@@ -7,6 +7,7 @@ from shelfline.functions import arrays, cleaning
 from shelfline.operators import features, metrics, ordering
 from shelfline.plans.prepare import SAMPLES_SCHEMA
 from shelfline.plans.ranking import load_labeled_samples
+from shelfline.sources import files
 from shelfline.sources.files import write_csv
 from shelfline.sources.raw import read_raw_csv
 
@@ -79,3 +80,10 @@ def test_exported_samples_keep_text_and_drop_malformed_records(spark, tmp_path):
     assert read.select("user_id").count() == len(titles)
     assert {r.book_id: r.book_title for r in read.collect()} == {i: t or "" for i, t in enumerate(titles)}
     assert {r.age for r in read.collect()} == {0}
+
+
+def test_exported_files_are_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "RECORDS_PER_FILE", 30)
+    write_csv(spark.range(100).coalesce(1), str(tmp_path / "numbers"))
+    assert len(list((tmp_path / "numbers").glob("part-*.csv"))) == 4
+    assert files.read_csv(spark, str(tmp_path / "numbers"), "id BIGINT").count() == 100
