@@ -23,17 +23,18 @@ from shelfline.operators.ordering import with_next
 from shelfline.operators.prepare import distinct_lines
 
 
-def rated_lines(raw_ratings: DataFrame, keep=None) -> DataFrame:
+def rated_lines(raw_ratings: DataFrame, keep=None, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Distinct feed lines with the parsed rating (null when invalid).
 
     ``keep`` is an optional condition on the parsed lines. Copies of a line
     are identical in every column, so filtering before removing copies gives
     the same rows while shuffling only the lines that survive the filter.
+    ``columns`` are those that the caller needs, ``line_no`` among them.
     """
     lines = raw_ratings.withColumn("rating", rating_value("book_rating"))
     if keep is not None:
         lines = lines.where(keep)
-    return distinct_lines(lines)
+    return distinct_lines(lines.select(*columns))
 
 
 def positive_filter(raw_ratings: DataFrame, threshold: int = GOOD_RATING) -> DataFrame:
@@ -45,7 +46,7 @@ def positive_filter(raw_ratings: DataFrame, threshold: int = GOOD_RATING) -> Dat
 
 def binary_labels(raw_ratings: DataFrame, threshold: int = GOOD_RATING) -> DataFrame:
     """Distinct lines with a valid rating and its good/bad label."""
-    return rated_lines(raw_ratings, F.col("rating").isNotNull()).select(
+    return rated_lines(raw_ratings, F.col("rating").isNotNull(), ["line_no", "rating"]).select(
         "line_no",
         "rating",
         (F.col("rating") >= F.lit(threshold)).cast("double").alias("label"),

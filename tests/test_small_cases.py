@@ -237,3 +237,12 @@ def test_range_cuts_are_even_and_few(spark):
     assert len(cuts) == 7
     assert all(abs(c - 7_500 * (i + 1)) < 2_500 for i, c in enumerate(cuts))
     assert range_cuts(rows, "k", 1) == [] and range_cuts(rows.where("false"), "k", 8) == []
+
+
+def test_labels_carry_only_what_they_need(spark, tmp_path, capsys):
+    rows = [(1, 5, "123456789X", "7"), (1, 5, "123456789X", "7"), (2, 5, "123456789X", "x"), (3, None, "y", "2")]
+    spark.createDataFrame(rows, "line_no long, user_id long, isbn string, book_rating string").write.parquet(str(tmp_path / "r"))
+    labels = sequences.binary_labels(spark.read.parquet(str(tmp_path / "r")))
+    assert sorted(map(tuple, labels.collect())) == [(1, 7, 1.0), (3, 2, 0.0)]
+    labels.explain()
+    assert "isbn" not in capsys.readouterr().out
