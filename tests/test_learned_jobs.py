@@ -93,3 +93,13 @@ def test_ranking_jobs(spark, tmp_path):
     store = ranking.model_store(spark, path, str(tmp_path / "store")).collect()
     assert {r.model for r in store} == {"ranker", "supervised_embeddings_model", "rating_feature_model"}
     assert all(r.max_abs_diff == 0.0 for r in store)
+
+
+def test_batch_scores_lead_back_to_their_samples(spark, sf0001, tmp_path):
+    scores = ranking.batch_score(spark, sf0001, str(tmp_path)).cache()
+    assert scores.columns == ["book_ratings_id", "sample_no", "book_id", "location", "age", "label", "score"]
+    assert scores.select("book_ratings_id", "sample_no").distinct().count() == scores.count() > 0
+    per_line = scores.groupBy("book_ratings_id").agg(F.max("sample_no").alias("last"), F.count("*").alias("n"))
+    assert per_line.where("last != n").count() == 0
+    names = ["book_ratings_id", "book_id", "location", "age"]
+    assert scores.select(names).exceptAll(spark.read.parquet(str(tmp_path / "samples_table")).select(names)).count() == 0
