@@ -246,3 +246,20 @@ def test_labels_carry_only_what_they_need(spark, tmp_path, capsys):
     assert sorted(map(tuple, labels.collect())) == [(1, 7, 1.0), (3, 2, 0.0)]
     labels.explain()
     assert "isbn" not in capsys.readouterr().out
+
+
+def test_rows_meet_by_place_after_one_shuffle_of_the_longer_table(spark, capsys):
+    from shelfline.operators.ordering import joined_by_place
+
+    left = [(k * 7, None if k % 5 == 0 else f"a{k}") for k in range(300)]
+    right = [(k * 3 - 50, None if k % 4 == 0 else k) for k in range(260)]
+    copies = left[::10] * 3
+    a = spark.createDataFrame(left + copies, "k BIGINT, a STRING").repartition(5)
+    b = spark.createDataFrame(right, "k BIGINT, b INT").repartition(3)
+    for n in (1, 6):
+        joined = joined_by_place(a, b, "k", "n", num_buckets=n)
+        assert sorted(map(tuple, joined.collect()), key=lambda r: r[0]) == [(i + 1, left[i][1], right[i][1]) for i in range(260)]
+    assert joined_by_place(a, b.where("false"), "k", "n").count() == joined_by_place(a.where("false"), b, "k", "n").count() == 0
+    joined.select("*").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") - plan.count("RoundRobin") == 2
