@@ -34,7 +34,7 @@ def rated_lines(raw_ratings: DataFrame, keep=None, columns: Sequence[str] = ("*"
     lines = raw_ratings.withColumn("rating", rating_value("book_rating"))
     if keep is not None:
         lines = lines.where(keep)
-    return distinct_lines(lines.select(*columns))
+    return distinct_lines(lines.select(*columns), sized_by=raw_ratings)
 
 
 def positive_filter(raw_ratings: DataFrame, threshold: int = GOOD_RATING) -> DataFrame:
