@@ -17,3 +17,14 @@ def test_copies_of_lines_are_removed_in_small_parts(spark, small_tasks):
     distinct = prepare.distinct_lines(lines)
     assert distinct.rdd.getNumPartitions() == 30
     assert distinct.count() == 2000
+
+
+def test_current_ratings_are_merged_in_small_parts(spark, small_tasks, tmp_path, capsys):
+    changes = spark.range(3000).selectExpr(
+        "0L AS batch_id", "id % 50 AS user_id", "string(id % 1500) AS isbn", "5 AS book_rating", "id AS line_no", "1L AS n_lines"
+    )
+    changes.dropDuplicates(["user_id", "isbn"]).write.parquet(str(tmp_path / "changes"))
+    current = incremental.read_current_ratings(spark, str(tmp_path))
+    current.explain()
+    assert "hashpartitioning(user_id" in (plan := capsys.readouterr().out) and ", 15), REPARTITION_BY_NUM" in plan
+    assert current.count() == 1500
