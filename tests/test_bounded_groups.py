@@ -28,3 +28,12 @@ def test_current_ratings_are_merged_in_small_parts(spark, small_tasks, tmp_path,
     current.explain()
     assert "hashpartitioning(user_id" in (plan := capsys.readouterr().out) and ", 15), REPARTITION_BY_NUM" in plan
     assert current.count() == 1500
+
+
+def test_viewers_lines_are_counted_in_small_parts(spark, small_tasks, capsys):
+    lines = spark.range(3000).selectExpr("id % 7 AS user_id", "id % 11 AS movie_id")
+    items = spark.range(11).selectExpr("id AS movie_id", "array(0) AS tag_indexes")
+    profiles = features.tag_profiles(lines, items, spark.createDataFrame([(0, "Drama")], "tag_index INT, tag STRING"), 1)
+    profiles.explain()
+    assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sum(r["tag_counts"][0] for r in profiles.collect()) == 3000
