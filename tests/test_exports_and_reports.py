@@ -37,6 +37,13 @@ def test_validation_and_split_tables_hold_all_rows(spark, tmp_path):
         assert stored.exceptAll(expected).isEmpty() and stored.count() == expected.count()
 
 
+def test_split_tables_are_compressed_like_the_samples(spark, tmp_path):
+    ranking.dataset_split(spark, data_dir("odd"), str(tmp_path))
+    for name in ("samples_table", *ranking.SPLITS):
+        files = [f.name for f in (tmp_path / name).glob("*.parquet")]
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_lsh_recall_against_plain_python(spark):
     # Vectors made up for the test.
     items = {f"i{n:02d}": [float((n * 7 + j * 3) % 11 - 5) / 5 + 0.01 * j for j in range(4)] for n in range(40)}
