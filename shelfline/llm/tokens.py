@@ -129,24 +129,32 @@ def _merger(path: str):
     return tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+class Encoded(dict):
+    """Packed ids of each piece of text, encoded when first met; the first ``REMEMBERED`` short ones stay."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = pack_ids(self.encode(piece))
+        if len(self) < REMEMBERED and len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = ids
+        return ids
+
+
 @lru_cache(maxsize=None)
-def _ids(path: str) -> Remembered:
-    merger = _merger(path)
-    return Remembered(lambda ps: (pack_ids(merger.encode_ordinary(p)) for p in ps))
+def _ids(path: str) -> Encoded:
+    return Encoded(_merger(path).encode_ordinary)
 
 
 def token_ids(texts: Iterable[str], path: str) -> Iterator[bytes]:
     """Ids of each whole text as little-endian unsigned 32-bit integers."""
     special, ids = special_strings(path), _ids(path)
-    for batch in batches(texts):
-        pieces = [None if special.search(t) else PIECES.findall(t) for t in batch]
-        ids.learn(set().union(*[p for p in pieces if p is not None]))
-        for text, parts in zip(batch, pieces):
-            if parts is None:
-                whole = load_tokenizer(path).encode(text, add_special_tokens=False).ids
-                yield pack_ids(whole)
-            else:
-                yield b"".join(map(ids.__getitem__, parts))
+    for text in texts:
+        if special.search(text):
+            yield pack_ids(load_tokenizer(path).encode(text, add_special_tokens=False).ids)
+        else:
+            yield b"".join(map(ids.__getitem__, PIECES.findall(text)))
 
 
 def count_tokens(

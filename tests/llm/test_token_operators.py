@@ -70,3 +70,12 @@ def test_joined_halves_equal_the_whole():
     for _ in range(100):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 200)))
         assert bpe.tree_encode(tokenizer, text, rng.choice([7, 16, 50])) == library_ids(WORDS, text)
+
+
+def test_pieces_are_encoded_once_while_there_is_room(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 2)
+    asked = []
+    ids = tokens.Encoded(lambda piece: asked.append(piece) or [len(piece)])
+    pieces = ["one", " two", "one", " three", " two", " three", "x" * 100]
+    assert b"".join(map(ids.__getitem__, pieces)) == tokens.pack_ids(list(map(len, pieces)))
+    assert asked == ["one", " two", " three", " three", "x" * 100] and len(ids) == 2
