@@ -20,6 +20,20 @@ def test_tag_matches_skip_rated_items_and_break_ties_by_lines(spark):
     assert recommend.tag_matches(profiles, items.where("false"), rated, 2).count() == 0
 
 
+def test_sets_that_cannot_be_recommended_stay_in_their_task(spark):
+    """Made-up items with a set of tags each, all of which share a tag with the viewer."""
+    items = spark.createDataFrame(
+        [(i, [0, i], i % 7) for i in range(1, 501)], "movie_id BIGINT, tag_indexes ARRAY<INT>, n_lines BIGINT"
+    )
+    profiles = spark.createDataFrame([(7, [0, 9], [3, 1])], "user_id BIGINT, tag_indexes ARRAY<INT>, tag_counts ARRAY<BIGINT>")
+    rated = spark.createDataFrame([(7, 6), (7, 13)], "user_id BIGINT, movie_id BIGINT")
+    sets = items.selectExpr("tag_indexes", "movie_id AS tag_set", "1L AS n_items", "struct(-n_lines AS n, movie_id) AS first")
+    viewers = profiles.selectExpr("*", "array(6L, 13L) AS seen_sets", "array(1L, 1L) AS n_rated")
+    assert recommend.matching_sets(viewers, 1, sets, 3).count() == 3
+    rows = recommend.tag_matches(profiles, items, rated, 3).orderBy("rec_rank").collect()
+    assert [r.movie_id for r in rows] == [9, 20, 27]
+
+
 def test_country_is_the_text_after_the_last_comma(spark):
     texts = ["a, b,  USA ", "n/a, n/a, N/A", "x,", "spain", None, ""]
     rows = spark.createDataFrame([(t,) for t in texts], "location STRING").select(recommend.country("location").alias("c"))
